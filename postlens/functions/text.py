@@ -140,12 +140,43 @@ CLEANING_STAGES: tuple[Stage, ...] = (
 STAGES_BY_NAME: dict[str, Stage] = {s.__name__: s for s in CLEANING_STAGES}
 
 
-def clean_text(c: Column | str, steps: Sequence[Stage | str] | None = None) -> Column:
-    """Compose the cleaning stages into one expression.
+# Non-ASCII characters whose lower-case form contains an ASCII letter, and
+# that letter: U+0130 (capital I with dot above) and U+212A (Kelvin sign).
+# Every other non-ASCII character lower-cases to non-ASCII text.
+ASCII_LOWER_FROM = "\u0130\u212a"
+ASCII_LOWER_TO = "ik"
+_KEPT_WORD_PATTERN = (
+    rf"(?<![a-z0-9])[a-z0-9]{{{MIN_WORD_LENGTH},{MAX_WORD_LENGTH}}}(?![a-z0-9])"
+)
+
 
-    ``steps`` defaults to the full chain; entries may be stage names or any
-    ``Column -> Column`` callable, applied in the given order.
+def _clean_text_fused(c: Column) -> Column:
+    """The full chain, rewritten to do the same work faster.
+
+    After lower-casing, the chain deletes every non-ASCII character, so the
+    only non-ASCII input that can leave a trace is one whose lower-case form
+    holds an ASCII letter (:data:`ASCII_LOWER_FROM`).  Mapping those two,
+    deleting the rest and then lower-casing ASCII letters gives the same text
+    as full Unicode lower-casing followed by the deletion, without Spark's
+    slow non-ASCII case mapping.  What is left holds only ASCII letters,
+    digits and whitespace: the dotted-i fix and the punctuation stage have
+    nothing to change, and the word-length stage splits on whitespace runs
+    and drops empty pieces itself, so whitespace collapsing is implied.
+    The equivalence is checked against the literal composition on real data.
     """
+    x = c
+    for stage in (strip_urls, strip_html, strip_mentions, strip_hashtags, strip_emoji, strip_digits):
+        x = stage(x)
+    x = F.translate(x, ASCII_LOWER_FROM, ASCII_LOWER_TO)
+    x = strip_non_alphanumeric(x)
+    x = F.translate(x, string.ascii_uppercase, string.ascii_lowercase)
+    # Only ASCII letters, digits and whitespace remain, so the kept words are
+    # exactly the maximal letter-or-digit runs of allowed length.
+    return F.array_join(F.regexp_extract_all(x, F.lit(_KEPT_WORD_PATTERN), 0), " ")
+
+
+def clean_text_stepwise(c: Column | str, steps: Sequence[Stage | str] | None = None) -> Column:
+    """Compose the cleaning stages literally, one after the other."""
     out = _col(c)
     for step in CLEANING_STAGES if steps is None else steps:
         fn = STAGES_BY_NAME[step] if isinstance(step, str) else step
@@ -153,6 +184,20 @@ def clean_text(c: Column | str, steps: Sequence[Stage | str] | None = None) -> C
     return out
 
 
+def clean_text(c: Column | str, steps: Sequence[Stage | str] | None = None) -> Column:
+    """Clean text with the cleaning stages.
+
+    ``steps`` defaults to the full chain, which runs in its faster equivalent
+    form; entries may be stage names or any ``Column -> Column`` callable,
+    applied in the given order.
+    """
+    if steps is None or tuple(
+        STAGES_BY_NAME[s] if isinstance(s, str) else s for s in steps
+    ) == CLEANING_STAGES:
+        return _clean_text_fused(_col(c))
+    return clean_text_stepwise(c, steps)
+
+
 def apply_stage(df: DataFrame, stage: Stage | str, cols: Sequence[str]) -> DataFrame:
     """Rewrite ``cols`` of ``df`` with one cleaning stage (nulls stay null)."""
     fn = STAGES_BY_NAME[stage] if isinstance(stage, str) else stage

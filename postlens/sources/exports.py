@@ -104,23 +104,40 @@ def read_question_updates(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.RAW_QUESTIONS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A small export stored as one Parquet row group is read by one task, which
+    would leave the costly text cleaning on one core.  Large exports have many
+    more splits than cores and are left exactly as scanned (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Exports:
     """The export tables of one folder, read lazily by name."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, spread_text: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.spread_text = spread_text
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
 
+    def _text(self, df: DataFrame) -> DataFrame:
+        return spread(df) if self.spread_text else df
+
     @property
     def question_posts(self) -> DataFrame:
-        return read_question_posts(self.spark, self.path(QUESTION_POSTS))
+        return self._text(read_question_posts(self.spark, self.path(QUESTION_POSTS)))
 
     @property
     def answer_posts(self) -> DataFrame:
-        return read_answer_posts(self.spark, self.path(ANSWER_POSTS))
+        return self._text(read_answer_posts(self.spark, self.path(ANSWER_POSTS)))
 
     @property
     def post_tags(self) -> DataFrame:
