@@ -63,15 +63,20 @@ def _cleaned(df: DataFrame, keep: Sequence[str], text_cols: Sequence[str], steps
 
 def prepare_questions(
     question_posts: DataFrame,
-    post_tags: DataFrame,
+    post_tags: DataFrame | None,
     steps: Sequence[Stage | str] | None = None,
+    tag_lists: DataFrame | None = None,
 ) -> DataFrame:
-    """Prepared questions: id, owner_user_id, creation_date, score, title, body, tags."""
+    """Prepared questions: id, owner_user_id, creation_date, score, title, body, tags.
+
+    ``tag_lists`` may replace ``post_tags`` with an already gathered
+    :func:`collect_tags` table (a stream joins a stored one).
+    """
     q = question_posts.select("id", *QUESTION_REQUIRED)
     q = q.where(~any_missing(q, QUESTION_REQUIRED) & (F.col("score") > 0))
     q = _cleaned(q, ["id", "owner_user_id", "creation_date", "score"], ["title", "body"], steps)
     q = q.where(word_count("body") >= MIN_BODY_WORDS)
-    tags = collect_tags(post_tags)
+    tags = collect_tags(post_tags) if tag_lists is None else tag_lists
     return q.join(tags, "id", "inner").select(
         "id", "owner_user_id", "creation_date", "score", "title", "body", "tags"
     )
