@@ -31,6 +31,16 @@ def word_occurrences(df: DataFrame, words: Column, name: str = "word") -> DataFr
     return df.select(F.explode(words).alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
 
 
+def question_body_words(questions: DataFrame) -> DataFrame:
+    """word: one row per word occurrence in prepared question bodies."""
+    return questions.select(F.explode(words_by_whitespace_run("body")).alias("word"))
+
+
+def answer_words(answers: DataFrame) -> DataFrame:
+    """word: one row per word occurrence in prepared answer bodies."""
+    return answers.select(F.explode(words_by_delimiters("body")).alias("word"))
+
+
 def question_body_word_count(questions: DataFrame) -> DataFrame:
     """word, n: occurrences of each word in prepared question bodies."""
     return word_occurrences(questions, words_by_whitespace_run("body"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.functions.dates import with_created_at
-from postlens.operators import ordering, prepare, scores, terms
+from postlens.operators import approx, ordering, prepare, scores, terms
 from postlens.operators.upsert import QuestionStore, upsert_by_id
 from postlens.session import work_dir
 from postlens.sources import files
@@ -221,6 +221,24 @@ def answer_prefix_score_statistics(spark: SparkSession, tables_dir: str) -> Data
     return ordering.prefix_score_statistics(prepared_answers(spark, tables_dir))
 
 
+# ------------------------------------------------------------ approximate
+
+
+def approx_answer_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """q, score: approximate quantiles of prepared answer scores."""
+    return approx.approx_score_quantiles(prepared_answers(spark, tables_dir))
+
+
+def approx_question_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """distinct_words: approximate number of distinct question body words."""
+    return approx.approx_distinct_words(terms.question_body_words(prepared_questions(spark, tables_dir)))
+
+
+def approx_top_answer_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """rank, word, n: approximate ten most frequent answer words."""
+    return approx.approx_top_words(terms.answer_words(prepared_answers(spark, tables_dir)))
+
+
 # ------------------------------------------------------------ files and stores
 
 
