@@ -49,8 +49,8 @@ def _read_raw_csv(
         .option("escape", '"')
         .option("encoding", RAW_ENCODING)
         .option("mode", "FAILFAST")
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(_as_text(schema, header))
         .csv(path)
     )
