@@ -296,3 +296,18 @@ SELECT DISTINCT * FROM question_posts WHERE id NOT IN (SELECT id FROM question_u
 """
 
 ANSWER_PREFIX_SAMPLE = _on_answers("SELECT * FROM prepared_answers ORDER BY id LIMIT 10000")
+
+SIMILAR_QUESTION_PAIRS = _on_questions(
+    "SELECT id, CAST(rank AS INTEGER) AS rank, other_id, cosine FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY id ORDER BY cosine DESC, other_id ASC) AS rank FROM ("
+    "SELECT d.id, d.other_id, round(d.dot / (na.norm * nb.norm), 12) AS cosine FROM dots d "
+    "JOIN norms na ON d.id = na.id JOIN norms nb ON d.other_id = nb.id "
+    "WHERE na.norm > 0 AND nb.norm > 0) WHERE cosine > 0) WHERE rank <= 5",
+    _CORPUS_CTES
+    + """,
+norms AS (SELECT id, sqrt(sum(tfidf * tfidf)) AS norm FROM scored GROUP BY id),
+dots AS (
+  SELECT a.id, b.id AS other_id, sum(a.tfidf * b.tfidf) AS dot
+  FROM scored a JOIN scored b ON a.term = b.term AND a.id <> b.id GROUP BY a.id, b.id
+)""",
+)

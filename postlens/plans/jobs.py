@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.functions.dates import with_created_at
-from postlens.operators import approx, ordering, prepare, scores, terms
+from postlens.operators import approx, ordering, prepare, scores, similarity, terms
 from postlens.operators.upsert import QuestionStore, upsert_by_id
 from postlens.session import work_dir
 from postlens.sources import files
@@ -180,6 +180,11 @@ def top_tfidf_terms_per_question(spark: SparkSession, tables_dir: str) -> DataFr
     return terms.top_terms_per_question(question_body_tfidf_corpus(spark, tables_dir))
 
 
+def similar_question_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id, rank, other_id, cosine: each question's five most similar others."""
+    return similarity.similar_pairs(question_body_tfidf_corpus(spark, tables_dir))
+
+
 def yearly_tag_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.yearly_tag_scores(prepared_questions(spark, tables_dir))
 

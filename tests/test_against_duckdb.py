@@ -47,6 +47,7 @@ CASES = {
         jobs.top_tfidf_terms_per_question,
         sql.TOP_TFIDF_TERMS_PER_QUESTION,
     ),
+    "similar_question_pairs": (jobs.similar_question_pairs, sql.SIMILAR_QUESTION_PAIRS),
     "yearly_tag_scores": (jobs.yearly_tag_scores, sql.YEARLY_TAG_SCORES),
     "yearly_trend_topics": (jobs.yearly_trend_topics, sql.YEARLY_TREND_TOPICS),
     "top_users": (jobs.top_users, sql.TOP_USERS),
