@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.functions.dates import with_created_at
-from postlens.operators import approx, ordering, prepare, scores, similarity, tagging, terms
+from postlens.operators import approx, ordering, prepare, scores, similarity, tagging, terms, topics
 from postlens.operators.upsert import QuestionStore, upsert_by_id
 from postlens.session import work_dir
 from postlens.sources import files
@@ -185,6 +185,12 @@ def similar_question_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_pairs(question_body_tfidf_corpus(spark, tables_dir))
 
 
+def question_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id, topic, topic_size, topic_terms: the bisecting k-means topic of
+    each prepared question and the heaviest terms of that topic."""
+    return topics.question_topics(prepared_questions(spark, tables_dir))
+
+
 def tag_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """id, rank, tag, score, carried: three suggested tags per prepared
     question from a Naive Bayes model trained on all prepared questions."""
