@@ -180,21 +180,27 @@ def top_tfidf_terms_per_question(spark: SparkSession, tables_dir: str) -> DataFr
     return terms.top_terms_per_question(question_body_tfidf_corpus(spark, tables_dir))
 
 
+def stored_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared questions checkpointed to the shared folder, for jobs that read
+    them several times: the cleaning chain then runs once per job."""
+    return prepared_questions(spark, tables_dir).checkpoint()
+
+
 def similar_question_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """id, rank, other_id, cosine: each question's five most similar others."""
-    return similarity.similar_pairs(question_body_tfidf_corpus(spark, tables_dir))
+    return similarity.similar_pairs(terms.tfidf_corpus(stored_questions(spark, tables_dir)))
 
 
 def question_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """id, topic, topic_size, topic_terms: the bisecting k-means topic of
     each prepared question and the heaviest terms of that topic."""
-    return topics.question_topics(prepared_questions(spark, tables_dir))
+    return topics.question_topics(stored_questions(spark, tables_dir))
 
 
 def tag_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """id, rank, tag, score, carried: three suggested tags per prepared
     question from a Naive Bayes model trained on all prepared questions."""
-    questions = prepared_questions(spark, tables_dir)
+    questions = stored_questions(spark, tables_dir)
     return tagging.suggest_tags(tagging.train_tag_model(questions), questions, k=3)
 
 
