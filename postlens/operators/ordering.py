@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postlens.operators.scores import score_sample_statistics
 
@@ -70,28 +71,57 @@ def prefix_sample(df: DataFrame, n: int = 10000) -> DataFrame:
     return df.orderBy("id").limit(n)
 
 
+def positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` with pos, the 0-based position of each row in ``order``.
+
+    The rows are sorted by a range-partitioned (distributed) sort; each row's
+    position is its partition's offset plus its index within the partition.
+    Offsets come from one count per partition, so the only gathered table has
+    one row per partition, whatever the data.  The sorted, numbered rows are
+    checkpointed so both uses read the same numbering.
+    """
+    numbered = (
+        df.orderBy(*order)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint()
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        numbered.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + local).alias("pos")
+    )
+
+
 def prefix_score_statistics(
     answers: DataFrame, sizes: Sequence[int] = PREFIX_SIZES
 ) -> DataFrame:
     """size, n, mean, median, min, max, stddev for each id-ordered prefix.
 
     Sizes are capped at the row count and equal capped sizes give one row.
-    Only (id, score) of the first max(sizes) rows are kept, so the work past
-    the scan is bounded by the largest size, not by the table.  Each row is
-    counted once per prefix that holds it and all prefixes are summarised in
-    one grouped aggregation with the sample-form statistics.
+    Rows get their id-order position from a distributed sort; each row inside
+    the largest prefix is counted once per prefix that holds it, and all
+    prefixes are summarised in one grouped aggregation with the sample-form
+    statistics.  No task holds more than its share of the sorted rows.
     """
-    head = answers.select("id", "score").orderBy("id", "score").limit(max(sizes))
-    packed = head.agg(F.sort_array(F.collect_list(F.struct("id", "score"))).alias("rows"))
-    wanted = F.array(*[F.lit(int(s)).cast("bigint") for s in sorted(set(sizes))])
-    packed = packed.select(
-        "rows",
-        F.array_distinct(F.transform(wanted, lambda s: F.least(s, F.size("rows").cast("bigint")))).alias("caps"),
+    placed = positions(answers.select("id", "score"), ["id", "score"])
+    total = placed.select(F.count(F.lit(1))).scalar()
+    ordered = sorted(set(int(x) for x in sizes))
+    # (size, previous size): a size is kept when the one before it is still
+    # below the row count, so equal capped sizes give one group.
+    pairs = F.array(
+        *[F.struct(F.lit(x).cast("bigint").alias("s"), F.lit(p).cast("bigint").alias("prev"))
+          for x, p in zip(ordered, [-1] + ordered[:-1])]
     )
-    rows = packed.select("caps", F.posexplode("rows").alias("pos", "row"))
-    member = rows.select(
-        F.explode(F.filter("caps", lambda c: F.col("pos") < c)).alias("size"),
-        F.col("row.score").alias("score"),
+    member = (
+        placed.where(F.col("pos") < ordered[-1])
+        .select("pos", "score", F.explode(pairs).alias("p"))
+        .where((F.col("pos") < F.col("p.s")) & (F.col("p.prev") < total))
+        .select(F.least(F.col("p.s"), total).alias("size"), "score")
     )
     stats = score_sample_statistics(member.groupBy("size"))
     return stats.orderBy("size")

@@ -311,3 +311,14 @@ dots AS (
   FROM scored a JOIN scored b ON a.term = b.term AND a.id <> b.id GROUP BY a.id, b.id
 )""",
 )
+
+ANSWER_PREFIX_SCORE_STATISTICS = _on_answers(
+    "SELECT CAST(size AS BIGINT) AS size, count(*) AS n, avg(score) AS mean, "
+    "CAST(median(score) AS DOUBLE) AS median, min(score) AS min, max(score) AS max, "
+    "stddev_samp(score) AS stddev FROM ("
+    "SELECT DISTINCT least(s, (SELECT count(*) FROM prepared_answers)) AS size FROM "
+    "(VALUES (100), (1000), (10000), (100000), (500000), (1000000), (1900000)) v(s) "
+    "WHERE (SELECT count(*) FROM prepared_answers) > 0) sizes "
+    "JOIN (SELECT score, row_number() OVER (ORDER BY id, score) AS pos FROM prepared_answers) ranked "
+    "ON ranked.pos <= sizes.size GROUP BY size ORDER BY size"
+)

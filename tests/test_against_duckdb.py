@@ -57,6 +57,10 @@ CASES = {
     "tfidf_preview": (jobs.tfidf_preview, sql.TFIDF_PREVIEW),
     "upsert_question_store": (jobs.upsert_question_store, sql.UPSERT_QUESTION_STORE),
     "answer_prefix_sample": (jobs.answer_prefix_sample, sql.ANSWER_PREFIX_SAMPLE),
+    "answer_prefix_score_statistics": (
+        jobs.answer_prefix_score_statistics,
+        sql.ANSWER_PREFIX_SCORE_STATISTICS,
+    ),
 }
 
 
