@@ -62,13 +62,27 @@ def list_by_id(df: DataFrame) -> DataFrame:
 
 
 def prefix_sample(df: DataFrame, n: int = 10000) -> DataFrame:
-    """The first min(n, row count) rows in id order.
-
-    Each task keeps at most n rows; the sample for a smaller n is always
-    contained in the sample for a larger n.  Repeated rows are identical, so
-    which copy falls at the boundary does not matter.
+    """The first min(n, row count) rows in id order, sorted by id.
+
+    Only ids are numbered (a distributed sort of one column).  The prefix is
+    then every row whose id is below the id at position n - 1, plus as many
+    rows of that boundary id as the prefix holds; rows sharing an id are
+    copies, so which of them are taken does not matter.  Whole rows are only
+    filtered, never gathered: at most the boundary copies pass through one
+    task, and there are fewer than n of them.
     """
-    return df.orderBy("id").limit(n)
+    placed = positions(df.select("id"), ["id"]).where(F.col("pos") < n)
+    bound = (
+        placed.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.max("id").alias("edge"), F.max_by("c", "id").alias("copies"))
+        .first()
+    )
+    if bound.edge is None:
+        return df.limit(0)
+    below = df.where(F.col("id") < F.lit(bound.edge))
+    at_edge = df.where(F.col("id") == F.lit(bound.edge)).limit(bound.copies)
+    return below.unionByName(at_edge).orderBy("id")
 
 
 def positions(df: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -44,3 +44,13 @@ def test_prefix_statistics_match_direct_computation(spark):
 def test_prefix_statistics_of_nothing_is_empty(spark):
     df = spark.createDataFrame([], "id long, score int")
     assert prefix_score_statistics(df).count() == 0
+
+
+def test_prefix_sample_takes_the_first_rows_by_id(spark):
+    rows = [(i // 3, f"body {i // 3}") for i in range(90)]  # each id three times
+    df = spark.createDataFrame(rows, "id long, body string").repartition(6)
+    from postlens.operators.ordering import prefix_sample
+
+    for n in (0, 1, 4, 45, 90, 500):
+        got = [(r.id, r.body) for r in prefix_sample(df, n).collect()]
+        assert got == sorted(rows)[:n]
