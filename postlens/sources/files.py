@@ -41,7 +41,8 @@ def _read_raw_csv(
     """Read every field as text, null out the export's null tokens, then cast.
 
     Casting after the token check lets 'NA' in a numeric column mean null,
-    while any other non-numeric text fails the job (ANSI casts).
+    while any other non-numeric text fails the job, whatever the session's
+    ANSI setting.
     """
     raw = (
         spark.read.option("header", True)
@@ -56,13 +57,19 @@ def _read_raw_csv(
     )
     raw = null_out_tokens(raw)
     return raw.select(
-        *[
-            F.col(h).cast(f.dataType).alias(f.name)
-            for h, f in zip(header, schema.fields[: len(header)])
-        ]
+        *[_strict_cast(h, f.dataType).alias(f.name) for h, f in zip(header, schema.fields[: len(header)])]
     )
 
 
+def _strict_cast(name: str, dtype: T.DataType):
+    """Text column ``name`` as ``dtype``; text that does not convert fails the job."""
+    if isinstance(dtype, T.StringType):
+        return F.col(name)
+    value = F.col(name).try_cast(dtype)
+    bad = F.raise_error(F.concat(F.lit(f"{name}: not a {dtype.simpleString()}: "), F.col(name)))
+    return F.when(F.col(name).isNull() | value.isNotNull(), value).otherwise(bad.cast(dtype))
+
+
 def read_raw_questions(spark: SparkSession, path: str) -> DataFrame:
     """Raw questions export from Latin-1 multi-line CSV."""
     return _read_raw_csv(spark, path, schemas.RAW_QUESTIONS, RAW_QUESTION_HEADER, True)

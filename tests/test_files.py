@@ -92,6 +92,16 @@ def test_raw_csv_fails_on_non_numeric_id(spark, scratch):
         files.read_raw_tags(spark, path).collect()
 
 
+def test_raw_csv_fails_on_non_numeric_score_without_ansi(spark, scratch):
+    path = _write(scratch, "Bad.csv", "Id,OwnerUserId,CreationDate,ParentId,Score,Body\n1,2,d,3,high,<p>b</p>\n")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="Score"):
+            files.read_raw_answers(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_exchange_lines_round_trip(spark, raw, scratch):
     q, t, a = raw
     # Raw CSV carries no position column; tags keep file order within an id.
