@@ -36,6 +36,9 @@ from pyspark.sql.window import Window
 
 DEFAULT_BLOCK_ROWS = 2048
 DEFAULT_TERM_CHUNK = 2048
+# A right side of at most this many vector rows (measured) is broadcast to the
+# executors instead of being shuffled once per left block.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def _block(key: str, n_blocks: int):
@@ -118,6 +121,30 @@ def _task(k: int, symmetric: bool, min_score: float | None, decimals: int | None
     return run
 
 
+def _broadcast_task(bc, k: int, min_score: float | None, decimals: int | None, block_rows: int, term_chunk: int):
+    """Scores one left block against the broadcast right side, ``block_rows``
+    right keys at a time, so the score matrix stays bounded."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        rkeys, ri, rterm, rweight = bc.value
+        lkeys, li = np.unique(pdf["key"].to_numpy(), return_inverse=True)
+        left = pdf.assign(li=li)
+        out = []
+        for r0 in range(0, len(rkeys), block_rows):
+            r1 = min(r0 + block_rows, len(rkeys))
+            sel = (ri >= r0) & (ri < r1)
+            right = pd.DataFrame({"term": rterm[sel], "weight": rweight[sel], "ri": ri[sel] - r0})
+            s = _scores(left, right, len(lkeys), r1 - r0, term_chunk)
+            if decimals is not None:
+                s = np.round(s, decimals)
+            if min_score is not None:
+                s[s <= min_score] = -np.inf
+            out.append(_best(s, lkeys, rkeys[r0:r1], k))
+        return pd.concat(out, ignore_index=True)
+
+    return run
+
+
 def top_k_dot_products(
     left: DataFrame,
     right: DataFrame | None = None,
@@ -128,6 +155,7 @@ def top_k_dot_products(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     term_chunk: int = DEFAULT_TERM_CHUNK,
     min_blocks: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """key, rank, other, score: each left key's k right keys with the highest
     dot product, ordered by score descending and then by other key.
@@ -139,6 +167,10 @@ def top_k_dot_products(
     exactly.  Only partners scoring above ``min_score`` are kept; scores are
     rounded to ``decimals`` places first when given, so that equal values
     computed in different orders tie.
+
+    A right side with at most ``broadcast_rows`` rows (counted, not
+    estimated) is broadcast once to the executors and only the left blocks
+    are grouped; a larger one takes the block-pair route.
     """
     symmetric = right is None
     spark = left.sparkSession
@@ -159,6 +191,8 @@ def top_k_dot_products(
         want = min_blocks if min_blocks is not None else parallelism
         nb_left = _n_blocks(n_left, block_rows, want)
         nb_right = _n_blocks(n_right, block_rows, 1)
+        if right.count() <= broadcast_rows:
+            return _rank(_broadcast_candidates(left, right, nb_left, k, min_score, decimals, block_rows, term_chunk), k)
 
     if symmetric:
         b = _block("key", nb_left)
@@ -208,6 +242,47 @@ def top_k_dot_products(
     )
     run = _task(k, symmetric, min_score, decimals, term_chunk)
     candidates = routed.groupBy("bi", "bj").applyInPandas(run, schema)
+    return _rank(candidates, k)
+
+
+def _schema(left: DataFrame, right: DataFrame) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("key", left.schema["key"].dataType),
+            T.StructField("other", right.schema["key"].dataType),
+            T.StructField("score", T.DoubleType()),
+        ]
+    )
+
+
+def _broadcast_candidates(
+    left: DataFrame,
+    right: DataFrame,
+    nb_left: int,
+    k: int,
+    min_score: float | None,
+    decimals: int | None,
+    block_rows: int,
+    term_chunk: int,
+) -> DataFrame:
+    """Per-left-block candidates against a broadcast right side whose row
+    count the caller has checked."""
+    table = right.toArrow()
+    rkeys, ri = np.unique(table.column("key").to_numpy(zero_copy_only=False), return_inverse=True)
+    bc = left.sparkSession.sparkContext.broadcast(
+        (
+            rkeys,
+            ri,
+            table.column("term").to_numpy(zero_copy_only=False),
+            table.column("weight").to_numpy(zero_copy_only=False),
+        )
+    )
+    run = _broadcast_task(bc, k, min_score, decimals, block_rows, term_chunk)
+    blocked = left.select("key", "term", "weight", _block("key", nb_left).alias("bi"))
+    return blocked.groupBy("bi").applyInPandas(run, _schema(left, right))
+
+
+def _rank(candidates: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("key").orderBy(F.desc("score"), F.asc("other"))
     return (
         candidates.select("*", F.row_number().over(w).alias("rank"))

@@ -65,13 +65,16 @@ def test_symmetric_matches_brute_force(spark, block_rows, term_chunk):
             assert scores[(b, a)] == s
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
 @pytest.mark.parametrize("block_rows,term_chunk", [(5, 2), (1000, 1000)])
-def test_two_sided_matches_brute_force(spark, block_rows, term_chunk):
+def test_two_sided_matches_brute_force(spark, block_rows, term_chunk, broadcast_rows):
     left = _vectors(2, 40, 15)
     right = _vectors(3, 23, 15, key_fmt=lambda i: f"tag{i:03d}")
     ldf = spark.createDataFrame(left, "key long, term string, weight double")
     rdf = spark.createDataFrame(right, "key string, term string, weight double")
-    got = top_k_dot_products(ldf, rdf, k=3, block_rows=block_rows, term_chunk=term_chunk).collect()
+    got = top_k_dot_products(
+        ldf, rdf, k=3, block_rows=block_rows, term_chunk=term_chunk, broadcast_rows=broadcast_rows
+    ).collect()
     want = _brute(left, right, 3, None, False)
     _check(got, want)
     assert all(isinstance(r.other, str) and isinstance(r.key, int) for r in got)
