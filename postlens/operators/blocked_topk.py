@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from postlens.session import checkpointed
+
 DEFAULT_BLOCK_ROWS = 2048
 DEFAULT_TERM_CHUNK = 2048
 # A right side of at most this many vector rows (measured) is broadcast to the
@@ -175,17 +177,15 @@ def top_k_dot_products(
     symmetric = right is None
     spark = left.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    left = left.select("key", "term", F.col("weight").cast("double")).where(F.col("weight") != 0).checkpoint()
+    left = checkpointed(left.select("key", "term", F.col("weight").cast("double")).where(F.col("weight") != 0))
     n_left = left.select("key").distinct().count()
     if symmetric:
         # Enough blocks for the block pairs to keep every core busy.
         want = min_blocks if min_blocks is not None else math.ceil(math.sqrt(2 * parallelism))
         nb_left = nb_right = _n_blocks(n_left, block_rows, want)
     else:
-        right = (
-            right.select("key", "term", F.col("weight").cast("double"))
-            .where(F.col("weight") != 0)
-            .checkpoint()
+        right = checkpointed(
+            right.select("key", "term", F.col("weight").cast("double")).where(F.col("weight") != 0)
         )
         n_right = right.select("key").distinct().count()
         want = min_blocks if min_blocks is not None else parallelism

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postlens.operators.scores import score_sample_statistics
+from postlens.session import checkpointed
 
 # Prefix sizes of the answer scaling runs, smallest first.
 PREFIX_SIZES = (100, 1000, 10000, 100000, 500000, 1000000, 1900000)
@@ -94,10 +95,10 @@ def positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
     one row per partition, whatever the data.  The sorted, numbered rows are
     checkpointed so both uses read the same numbering.
     """
-    numbered = (
-        df.orderBy(*order)
-        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint()
+    numbered = checkpointed(
+        df.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
+        )
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -16,7 +16,7 @@ from postlens.functions import text
 from postlens.functions.dates import with_created_at
 from postlens.operators import approx, ordering, prepare, scores, similarity, tagging, terms, topics
 from postlens.operators.upsert import QuestionStore, upsert_by_id
-from postlens.session import work_dir
+from postlens.session import checkpointed, work_dir
 from postlens.sources import files
 from postlens.sources.exports import Exports
 
@@ -183,7 +183,7 @@ def top_tfidf_terms_per_question(spark: SparkSession, tables_dir: str) -> DataFr
 def stored_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared questions checkpointed to the shared folder, for jobs that read
     them several times: the cleaning chain then runs once per job."""
-    return prepared_questions(spark, tables_dir).checkpoint()
+    return checkpointed(prepared_questions(spark, tables_dir))
 
 
 def similar_question_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
