@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm import byte_bpe, mixing, quality, sharding
+from postlens.llm import byte_bpe, lines, minhash, mixing, quality, sharding, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's block, time slot and position in the mix of sources."""
     mixed = mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "source"))
     return mixed.select("row.*", "block", "slot", "position")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its repeated lines, and where those occur first."""
+    cut = lines.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "text", "repeats")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of links, component and keep decision of every vector."""
+    return vectors.link_vectors(table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group and keep decision of every document."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
