@@ -77,6 +77,7 @@ class ByteBpe:
     def __init__(self, ranks: bytes):
         by_bytes = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in by_bytes.items()}
+        self.decimal = {rank: str(rank) for rank in self.tokens}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=by_bytes, special_tokens={})
         self.known: dict[str, list[int]] = {}
 
@@ -107,29 +108,33 @@ def read_ranks(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def token_ids(text: Column, ranks: bytes) -> Column:
-    """The token ids of a text column."""
+def tokens(text: Column, ranks: bytes) -> Column:
+    """ids, n_tokens, ids_sha256 and decoded_sha256 of a text column: its ids,
+    their number, a digest of them, and one of the bytes they decode to."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(codec(ranks).encode)
+    @F.pandas_udf("ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(
+            [(ids, *digests(codec(ranks), ids)) for ids in map(codec(ranks).encode, texts)],
+            columns=["ids", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
 
     return encode(F.coalesce(text, F.lit("")))
 
 
+def digests(own: ByteBpe, ids: list[int]) -> tuple[int, str, str]:
+    listed = " ".join(map(own.decimal.__getitem__, ids)).encode()
+    return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()
+
+
 def token_digests(text: Column, ranks: bytes) -> Column:
-    """n_tokens, ids_sha256 and decoded_sha256 of a text column: the number of
-    its ids, a digest of the ids, and one of the bytes they decode to."""
+    """The same without the ids."""
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pd.Series) -> pd.DataFrame:
         own = codec(ranks)
-        decimal = {i: str(i) for i in own.tokens}
-        rows = []
-        for text in texts:
-            ids = own.encode(text)
-            listed = " ".join(map(decimal.__getitem__, ids)).encode()
-            rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return pd.DataFrame(
+            [digests(own, own.encode(t)) for t in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"]
+        )
 
     return digest(F.coalesce(text, F.lit("")))

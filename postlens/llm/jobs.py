@@ -5,7 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm import byte_bpe, lines, minhash, mixing, quality, sharding, vectors
+from postlens.llm import (
+    byte_bpe,
+    extraction,
+    lines,
+    minhash,
+    mixing,
+    quality,
+    secrets,
+    sharding,
+    toxicity,
+    vectors,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +62,18 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group and keep decision of every document."""
     return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, a digest and all spans."""
+    return secrets.find_secrets(table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract(table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -33,10 +33,10 @@ def test_digests_of_a_table(spark, codec):
     texts = [*TRICKY, None, "word " * 40000]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     ranks = b.read_ranks()
-    for r in frame.select("doc_id", b.token_digests(frame.text, ranks).alias("d"), b.token_ids(frame.text, ranks).alias("ids")).collect():
+    for r in frame.select("doc_id", b.token_digests(frame.text, ranks).alias("d"), b.tokens(frame.text, ranks).alias("t")).collect():
         text = texts[r.doc_id] or ""
         ids = codec.encoding.encode_ordinary(text)
-        assert r.ids == ids and r.d.n_tokens == len(ids)
+        assert r.t.ids == ids and r.d.n_tokens == r.t.n_tokens == len(ids)
         assert r.d.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert r.d.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
