@@ -8,7 +8,7 @@ Edited lines are found by segments: a line is cut into EDITS + 1 pieces of
 even length, and of two lines within EDITS edits, one has a piece of the other
 unchanged, shifted by no more than the edits allow.  Pieces are indexed with
 their length and place; every line probes the index for its own and for
-slightly shorter lengths.  Candidates are verified with a bit-parallel edit
+slightly shorter lengths.  Candidates with similar letter counts are verified with a bit-parallel edit
 distance: after the common ends are cut off, one bit for each diagonal within
 reach tells where an alignment with 0, 1, ... EDITS edits can stand.
 
@@ -32,6 +32,7 @@ from postlens.session import checkpointed
 MIN_CHARS = 16
 EDIT_MIN_CHARS = 60
 EDITS = 1
+LETTERS = "etaoinsr"  # counted to rule out candidates early
 
 
 def segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -142,18 +143,41 @@ def long_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of LETTERS occurs, modulo 256, one byte a letter."""
+    size = F.octet_length(line)
+    counts = [(size - F.octet_length(F.replace(line, F.lit(letter)))) % 256 for letter in LETTERS]
+    return reduce(Column.bitwiseOR, [F.shiftleft(n.cast("long"), 8 * i) for i, n in enumerate(counts)])
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """A lower bound of the changes between two letter counts; an edit makes two at most."""
+    gaps = [
+        F.abs(F.shiftright(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftright(b, 8 * i).bitwiseAND(F.lit(255)))
+        for i in range(len(LETTERS))
+    ]
+    return reduce(Column.__add__, [F.least(gap, 256 - gap) for gap in gaps])
+
+
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs a, b of the distinct ``lines`` (h1, h2, line) that are at most
-    ``edits`` edits apart but not equal."""
+    """Pairs (a1, a2), (b1, b2) of the distinct ``lines`` (h1, h2, line) that
+    are at most ``edits`` edits apart but not equal.
+
+    The lines stay partitioned by (h1, h2): only keys and candidates move.
+    """
     line = F.col("line")
-    own = F.struct("h1", "h2")
-    probed = lines.select(F.explode(probe_keys(line, edits)).alias("key"), own.alias("a"))
-    indexed = lines.select(F.explode(index_keys(line, edits)).alias("key"), own.alias("b"))
-    pairs = checkpointed(probed.join(indexed, "key").where("a != b").select("a", "b").distinct())
-    left = lines.select(own.alias("a"), line.alias("line_a"))
-    right = lines.select(own.alias("b"), line.alias("line_b"))
+    counted = lines.withColumn("counts", letter_counts(line))  # once a line, not once a key
+    counts = F.col("counts")
+    probed = counted.select(F.explode(probe_keys(line, edits)).alias("key"), F.col("h1").alias("a1"), F.col("h2").alias("a2"), counts.alias("a"))
+    indexed = counted.select(F.explode(index_keys(line, edits)).alias("key"), F.col("h1").alias("b1"), F.col("h2").alias("b2"), counts.alias("b"))
+    differ = (F.col("a1") != F.col("b1")) | (F.col("a2") != F.col("b2"))
+    close = letters_apart(F.col("a"), F.col("b")) <= 2 * edits
+    pairs = probed.join(indexed, "key").where(differ & close).select("a1", "a2", "b1", "b2").distinct()
+    left = lines.select(F.col("h1").alias("a1"), F.col("h2").alias("a2"), line.alias("line_a"))
+    right = lines.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), line.alias("line_b"))
     distance = line_distance(F.col("line_a"), F.col("line_b"), edits)
-    return pairs.join(left, "a").join(right, "b").where(distance.isNotNull()).select("a", "b")
+    both = pairs.join(left, ["a1", "a2"]).join(right, ["b1", "b2"])
+    return both.where(distance.isNotNull()).select("a1", "a2", "b1", "b2")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -165,11 +189,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     classes = checkpointed(found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     edited = found.where(F.length("line") >= EDIT_MIN_CHARS).groupBy("h1", "h2").agg(F.first("line").alias("line"))
     pairs = checkpointed(near_lines(edited))
-    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    firsts = classes.select(F.struct("h1", "h2").alias("b"), "first")
+    links = pairs.union(pairs.select("b1", "b2", "a1", "a2")).distinct()
+    firsts = classes.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), "first")
     earliest = (
-        links.join(firsts, "b")
-        .groupBy(F.col("a.h1").alias("h1"), F.col("a.h2").alias("h2"))
+        links.join(firsts, ["b1", "b2"])
+        .groupBy(F.col("a1").alias("h1"), F.col("a2").alias("h2"))
         .agg(F.min("first").alias("linked"), F.count("*").alias("n_links"))
     )
     repeated = classes.join(earliest, ["h1", "h2"], "left").where((F.col("n") > 1) | (F.col("linked") < F.col("first")))

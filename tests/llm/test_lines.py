@@ -42,7 +42,7 @@ def test_join_finds_every_near_pair(spark, edits):
     lines = sorted(lines | {edited(rng, x, 2) for x in lines})
     want = {(a, b) for a in lines for b in lines if a < b and slow_distance(a, b) <= edits}
     frame = spark.createDataFrame([(x, i, i) for i, x in enumerate(lines)], "line string, h1 long, h2 long")
-    got = {tuple(sorted((lines[r.a.h1], lines[r.b.h1]))) for r in m.near_lines(frame, edits).collect()}
+    got = {tuple(sorted((lines[r.a1], lines[r.b1]))) for r in m.near_lines(frame, edits).collect()}
     assert got == want and len(want) > 50
 
 
