@@ -85,6 +85,6 @@ def stream_yearly_trend_topics(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_question_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, _, ck = _folders(spark, "stream-question-upserts")
     store = QuestionStore(spark, os.path.join(base, "store"))
-    store.seed(Exports(spark, tables_dir, spread_text=False).question_posts)
+    store.seed(Exports(spark, tables_dir).question_posts)
     streaming.run_question_upserts(spark, store, table_path(tables_dir, QUESTION_UPDATES), ck)
     return store.read()

@@ -104,32 +104,24 @@ def read_question_updates(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.RAW_QUESTIONS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
+class Exports:
+    """The export tables of one folder, read lazily by name.
 
-    A small export stored as one Parquet row group is read by one task, which
-    would leave the costly text cleaning on one core.  Large exports have many
-    more splits than cores and are left exactly as scanned (no shuffle).
+    ``text_partitions`` deals the rows of the text tables out to that many
+    partitions, for exports stored in fewer splits than there are cores.  By
+    default they stay as scanned, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-class Exports:
-    """The export tables of one folder, read lazily by name."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, spread_text: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str, text_partitions: int | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.spread_text = spread_text
+        self.text_partitions = text_partitions
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
 
     def _text(self, df: DataFrame) -> DataFrame:
-        return spread(df) if self.spread_text else df
+        return df.repartition(self.text_partitions) if self.text_partitions else df
 
     @property
     def question_posts(self) -> DataFrame:

@@ -90,11 +90,11 @@ def read_raw_tags(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_field(c: Column) -> Column:
     """One CSV field: quoted, with doubled quotes, only if it holds a comma,
-    a quote, CR or LF; integers in plain decimal."""
+    a quote, CR or LF; integers in plain decimal, null as NA."""
     text = c.cast("string")
     return F.when(
         text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    ).otherwise(text)
+    ).otherwise(F.coalesce(text, F.lit("NA")))
 
 
 def question_lines(questions: DataFrame) -> DataFrame:
@@ -143,13 +143,16 @@ def split_tags(c: Column | str) -> Column:
 
 
 def _require_fields(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fail the job on a row lacking one of ``cols`` (a short or broken line)."""
+    """Fail the job on a row lacking one of ``cols`` (a short or broken line).
+
+    The test is part of every returned column, so it also holds when a later
+    step reads only some of them.
+    """
     missing = F.lit(False)
     for c in cols:
         missing = missing | F.col(c).isNull()
-    return df.withColumn(
-        "_check", F.when(missing, F.raise_error(F.lit("malformed prepared row"))).otherwise(F.lit(None))
-    ).drop("_check")
+    failure = F.raise_error(F.lit("malformed prepared row"))
+    return df.select(*[F.when(missing, failure).otherwise(F.col(c)).alias(c) for c in df.columns])
 
 
 def read_prepared_questions(spark: SparkSession, path: str) -> DataFrame:

@@ -172,3 +172,16 @@ def test_question_store_round_trip_keeps_unicode(spark, scratch):
     files.write_question_store(df.drop("tags").withColumn("tags", df.title), os.path.join(scratch, "bad"))
     with pytest.raises(ValueError):
         files.read_question_store(spark, os.path.join(scratch, "bad"))
+
+
+@pytest.mark.parametrize("line", ["1,,d,3,t,b,x", "1,2,d,,t,b,x", ",2,d,3,t,b,x", "1,2,d,five,t,b,x", "1,NA,d,3,t,b,x"])
+def test_broken_prepared_rows_fail_whatever_is_read(spark, scratch, line):
+    path = f"{scratch}/lines"
+    spark.createDataFrame([(line,)], "line string").write.text(path)
+    with pytest.raises(Exception):
+        files.read_prepared_questions(spark, path).select("title").collect()
+
+
+def test_null_fields_keep_their_place(spark):
+    row = spark.createDataFrame([(1, None, "d", 3, "t", "b", ["x"])], "id long, owner_user_id long, creation_date string, score int, title string, body string, tags array<string>")
+    assert files.question_lines(row).collect()[0].line == "1,NA,d,3,t,b,x"
