@@ -37,6 +37,7 @@ from postlens.session import checkpointed
 WIDTH = 5
 BANDS, ROWS = 24, 5  # texts with similarity 0.8 share a band with probability 0.9999
 THRESHOLD = 0.8
+SETTLED = 0.02  # links found for each text outside, below which pairs are compared one by one
 WORDS_AT_ONCE = 1 << 16
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd constants of a common 64-bit mixing function
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -144,12 +145,21 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "b").join(right, "a").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def grouped(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """``entries`` (bucket, id) with the group that ``links`` put each id in."""
+def unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """``entries`` (bucket, id, group) with the groups that ``links`` make, for
+    the buckets that still hold more than one group."""
     groups = connected_components(links).withColumnRenamed("node", "id")
-    return entries.join(groups, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("group")
-    )
+    state = entries.select("bucket", "id").join(groups, "id", "left")
+    state = state.select("bucket", "id", F.coalesce("component", "id").alias("group"))
+    split = state.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return state.join(split.where("low < high").select("bucket"), "bucket")
+
+
+def outsiders(state: DataFrame) -> DataFrame:
+    """bucket, own and own_group of ids outside the largest group of a bucket."""
+    largest = state.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
+    outside = state.join(largest, "bucket").where(F.col("group") != F.col("main"))
+    return outside.select("bucket", F.col("id").alias("own"), F.col("group").alias("own_group"))
 
 
 def links_in_buckets(entries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -157,30 +167,20 @@ def links_in_buckets(entries: DataFrame, texts: DataFrame) -> DataFrame:
     all ids that any such link connects."""
     links = None
     state = entries.withColumn("group", F.col("id"))
-    found = 1
-    turn = 0
-    while found:
-        # One text of each bucket is compared with those of other groups.
+    turn, useful = 0, True
+    while useful:
+        # One text of each bucket is compared with those of other groups, as
+        # long as that settles a good part of what is left.
         turn += 1
         pick = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "group")).alias("hub")
         hubs = state.groupBy("bucket").agg(pick)
         near = state.join(hubs, "bucket").where(F.col("group") != F.col("hub.group"))
         pairs = near.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         new = checkpointed(verified(pairs, texts))
-        found = new.count()
         links = new if links is None else links.unionByName(new)
-        if found:
-            state = checkpointed(grouped(entries, links))
-    # Texts outside the largest group of their bucket meet all other groups.
-    largest = (
-        state.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
-    )
-    outside = state.join(largest, "bucket").where(F.col("group") != F.col("main"))
-    outside = outside.select("bucket", F.col("id").alias("own"), F.col("group").alias("own_group"))
+        state = checkpointed(unsettled(state, links))
+        outside = outsiders(state)
+        useful = new.count() > SETTLED * outside.select("own").distinct().count()
     left = (
         outside.join(state, "bucket")
         .where(F.col("group") != F.col("own_group"))
