@@ -9,13 +9,15 @@ two texts agree in a register with a probability equal to their weighted
 Jaccard similarity, at a cost that grows with the number of distinct shingles
 and only with the logarithm of their counts.
 
-Signatures are cut into bands; texts that share a band are candidates, and
-candidates are verified on their whole texts.  Groups are the connected
-components of the verified links.  Equal texts are grouped first and only one
-of them is compared.  Within a band, texts are first compared with one common
-text, over several rounds; after that only texts that are still in different
-groups are compared pair by pair, so a large group of copies costs a few
-comparisons for each member and no link is lost.
+Signatures are cut into bands, and texts that share a band are compared by
+their signatures in blocks of bounded size.  Only pairs that agree in enough
+registers become candidates, which are verified on their whole texts.  Groups
+are the connected components of the verified links.  Equal texts are grouped
+first and only one of them is compared.  The first candidates of a block are
+the links of its maximum spanning forest, so a large group of near copies
+costs one comparison for each member.  After that, texts still in different
+groups are compared by longer signatures, which leave few pairs to verify even
+where thousands of texts are nearly similar enough.
 
 Defined cases: texts with fewer than five words have one shingle, the whole
 text; null texts and texts without words belong to no group and are kept.
@@ -24,7 +26,7 @@ text; null texts and texts without words belong to no group and are kept.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,8 @@ from postlens.session import checkpointed
 WIDTH = 5
 BANDS, ROWS = 24, 5  # texts with similarity 0.8 share a band with probability 0.9999
 THRESHOLD = 0.8
-SETTLED = 0.02  # links found for each text outside, below which pairs are compared one by one
+FINE = 960  # registers that decide between texts still in different groups
+BLOCK = 1024
 WORDS_AT_ONCE = 1 << 16
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd constants of a common 64-bit mixing function
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -104,16 +107,17 @@ def signature(hashes: np.ndarray, counts: np.ndarray, registers: int) -> np.ndar
     return points
 
 
-def band_keys(text: bytes | None) -> np.ndarray:
-    """One key for each band of the text's signature; none without words."""
+def bands_and_marks(text: bytes | None) -> tuple[np.ndarray, bytes]:
+    """One key for each band of the text's signature, and one byte for each
+    register; none without words."""
     hashes, counts = shingles(text or b"")
     if not len(hashes):
-        return np.empty(0, np.int64)
-    bands = signature(hashes, counts, BANDS * ROWS).reshape(BANDS, ROWS)
+        return np.empty(0, np.int64), b""
+    points = signature(hashes, counts, BANDS * ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in bands.T:
+    for column in points.reshape(BANDS, ROWS).T:
         keys = mixed(keys * STEP ^ column)
-    return keys.view(np.int64)
+    return keys.view(np.int64), points.astype(np.uint8).tobytes()
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -123,12 +127,81 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / max(1, int(a[1].sum() + b[1].sum()) - shared)
 
 
-def bands_of(text: Column) -> Column:
-    @F.pandas_udf("array<long>")
-    def bands(texts: pd.Series) -> pd.Series:
-        return texts.map(band_keys)
-
-    return bands(F.coalesce(text, F.lit("")).cast("binary"))
+def signed(text: Column) -> Column:
+    @F.pandas_udf("bands array<long>, marks binary")
+    def sign(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(bands_and_marks, texts)), columns=["bands", "marks"])
+
+    return sign(F.coalesce(text, F.lit("")).cast("binary"))
+
+
+def fine_marks(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def marks(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: signature(*shingles(x), FINE).astype(np.uint8).tobytes())
+
+    return marks(text)
+
+
+def least_shared(registers: int) -> float:
+    """Registers that candidates share: four standard deviations below what
+    texts at the threshold share on average, so 0.00003 of those are missed."""
+    return registers * THRESHOLD - 4 * (registers * THRESHOLD * (1 - THRESHOLD)) ** 0.5
+
+
+def spanning_pairs(marks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs in the maximum spanning forest by shared registers."""
+    best, nearest = np.zeros(len(marks), np.int64), np.zeros(len(marks), np.int64)
+    outside, at, order = np.ones(len(marks), bool), 0, []
+    for _ in range(len(marks) - 1):
+        outside[at] = False
+        shared = np.count_nonzero(marks == marks[at], axis=1)
+        closer = outside & (shared > best)
+        best[closer], nearest[closer] = shared[closer], at
+        at = int(np.where(outside, best, -1).argmax())
+        order.append(at)
+    ends = np.array(order, np.int64)
+    ends = ends[best[ends] >= least_shared(marks.shape[1])]
+    return ends, nearest[ends]
+
+
+def pairs_across(marks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs in different groups that share enough registers."""
+    found = []
+    for i in range(len(marks)):
+        others = i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i])
+        shared = np.count_nonzero(marks[others] == marks[i], axis=1)
+        found.append(others[shared >= least_shared(marks.shape[1])])
+    return np.repeat(np.arange(len(marks)), list(map(len, found))), np.concatenate(found)
+
+
+def candidates(entries: DataFrame, marks: DataFrame, choose: Callable) -> DataFrame:
+    """Pairs (a, b) that ``choose`` finds among the ids of each bucket.
+
+    A bucket is dealt into parts of about BLOCK ids, and every two parts meet
+    in one block.
+    """
+
+    @F.pandas_udf("a array<long>, b array<long>")
+    def chosen(ids: pd.Series, groups: pd.Series, marks: pd.Series) -> pd.DataFrame:
+        rows = []
+        for i, g, m in zip(ids, groups, marks):
+            x, y = choose(np.frombuffer(b"".join(m), np.uint8).reshape(len(m), -1), g)
+            rows.append((np.minimum(i[x], i[y]), np.maximum(i[x], i[y])))
+        return pd.DataFrame(rows, columns=["a", "b"])
+
+    parts = F.ceil(F.col("size") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), parts)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: (x != own) | (parts == 1))
+    block = F.explode(F.transform(others, lambda x: F.struct(F.least(x, own).alias("x"), F.greatest(x, own).alias("y"))))
+    blocks = (
+        entries.select("bucket", "id", "group", block.alias("block"))
+        .join(marks, "id")
+        .groupBy("bucket", "block")
+        .agg(F.collect_list(F.struct("id", "group", "marks")).alias("rows"))
+    )
+    pairs = blocks.select(chosen("rows.id", "rows.group", "rows.marks").alias("pairs"))
+    return pairs.select(F.inline(F.arrays_zip("pairs.a", "pairs.b"))).toDF("a", "b").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -146,77 +219,54 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """``entries`` (bucket, id, group) with the groups that ``links`` make, for
+    """``entries`` (bucket, id, size) with the groups that ``links`` make, for
     the buckets that still hold more than one group."""
     groups = connected_components(links).withColumnRenamed("node", "id")
-    state = entries.select("bucket", "id").join(groups, "id", "left")
-    state = state.select("bucket", "id", F.coalesce("component", "id").alias("group"))
+    state = entries.join(groups, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("group"))
     split = state.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     return state.join(split.where("low < high").select("bucket"), "bucket")
 
 
-def outsiders(state: DataFrame) -> DataFrame:
-    """bucket, own and own_group of ids outside the largest group of a bucket."""
-    largest = state.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
-    outside = state.join(largest, "bucket").where(F.col("group") != F.col("main"))
-    return outside.select("bucket", F.col("id").alias("own"), F.col("group").alias("own_group"))
-
-
-def links_in_buckets(entries: DataFrame, texts: DataFrame) -> DataFrame:
+def links_in_buckets(entries: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Enough verified links (a, b) between ids that share a bucket to connect
     all ids that any such link connects."""
-    links = None
-    state = entries.withColumn("group", F.col("id"))
-    turn, useful = 0, True
-    while useful:
-        # One text of each bucket is compared with those of other groups, as
-        # long as that settles a good part of what is left.
-        turn += 1
-        pick = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "group")).alias("hub")
-        hubs = state.groupBy("bucket").agg(pick)
-        near = state.join(hubs, "bucket").where(F.col("group") != F.col("hub.group"))
-        pairs = near.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        new = checkpointed(verified(pairs, texts))
-        links = new if links is None else links.unionByName(new)
-        state = checkpointed(unsettled(state, links))
-        outside = outsiders(state)
-        useful = new.count() > SETTLED * outside.select("own").distinct().count()
-    left = (
-        outside.join(state, "bucket")
-        .where(F.col("group") != F.col("own_group"))
-        .select(F.least("id", "own").alias("a"), F.greatest("id", "own").alias("b"))
-        .distinct()
-    )
-    return links.unionByName(checkpointed(verified(left, texts)))
+    first = candidates(entries.withColumn("group", F.col("id")), marks, spanning_pairs)
+    links = checkpointed(verified(first, texts))
+    open_entries = checkpointed(unsettled(entries, links))
+    fine = texts.join(open_entries.select("id").distinct(), "id", "left_semi").select("id", fine_marks(F.col("text")).alias("marks"))
+    rest = candidates(open_entries, fine, pairs_across)
+    return links.unionByName(checkpointed(verified(rest.join(first, ["a", "b"], "left_anti"), texts)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, group_id (the smallest doc_id of the group), n_copies (texts
     equal to this one, itself included) and kept for every row of ``docs``."""
     text = F.coalesce("text", F.lit(""))
-    signed = checkpointed(
+    rows = checkpointed(
         docs.select(
             "doc_id",
             F.struct(F.xxhash64(text), F.xxhash64(F.lit("second"), text), F.length(text)).alias("same"),
-            bands_of(F.col("text")).alias("bands"),
-        )
+            signed(F.col("text")).alias("signed"),
+        ).select("doc_id", "same", "signed.*")
     )
-    worded = signed.where(F.size("bands") > 0)
+    worded = rows.where(F.size("bands") > 0)
     copies = worded.groupBy("same").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies"))
-    members = checkpointed(worded.join(copies, "same").select("doc_id", "id", "n_copies", "bands"))
+    members = checkpointed(worded.join(copies, "same").select("doc_id", "id", "n_copies", "bands", "marks"))
 
-    entries = members.where(F.col("doc_id") == F.col("id")).select(F.explode("bands").alias("bucket"), "id")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    entries = checkpointed(entries.join(shared, "bucket").distinct())
+    distinct = members.where(F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
+    entries = distinct.select(F.explode("bands").alias("bucket"), "id")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    entries = checkpointed(entries.join(shared, "bucket"))
+    marks = distinct.select("id", "marks")
     ids = entries.select(F.col("id").alias("doc_id")).distinct()
     texts = checkpointed(
         docs.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     )
-    groups = connected_components(links_in_buckets(entries, texts)).withColumnRenamed("node", "id")
+    groups = connected_components(links_in_buckets(entries, marks, texts)).withColumnRenamed("node", "id")
     found = members.join(groups, "id", "left").select(
         "doc_id", F.coalesce("component", "id").alias("group_id"), "n_copies"
     )
-    alone = signed.where(F.size("bands") == 0).select(
+    alone = rows.where(F.size("bands") == 0).select(
         "doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("n_copies")
     )
     return found.unionByName(alone).withColumn("kept", F.col("doc_id") == F.col("group_id"))
