@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import Stage, clean_text, word_count
-from postlens.sources.exports import NULL_TOKENS, any_missing
+from postlens.sources.exports import any_missing, is_missing
 
 MIN_BODY_WORDS = 3
 
@@ -37,17 +37,23 @@ SHORT_BODY = "short_body"
 NON_POSITIVE_SCORE = "non_positive_score"
 
 
+def _tag_or(missing_tag: str) -> Column:
+    return F.when(is_missing("tag"), F.lit(missing_tag)).otherwise(F.col("tag"))
+
+
+def question_tags(post_tags: DataFrame, missing_tag: str = "nan") -> DataFrame:
+    """id, tag: one row for each different tag of each question id."""
+    return post_tags.select("id", _tag_or(missing_tag).alias("tag")).distinct()
+
+
 def collect_tags(post_tags: DataFrame, missing_tag: str = "nan") -> DataFrame:
     """One row per question id with all its tags, ordered by (pos, tag).
 
     Repeated tag rows are kept.  A missing tag (null or a null token) becomes
     ``missing_tag``; other tag text is left as it is.
     """
-    tag = F.when(
-        F.col("tag").isNull() | F.col("tag").isin(list(NULL_TOKENS)), F.lit(missing_tag)
-    ).otherwise(F.col("tag"))
     return (
-        post_tags.select("id", F.struct(F.col("pos"), tag.alias("tag")).alias("pt"))
+        post_tags.select("id", F.struct(F.col("pos"), _tag_or(missing_tag).alias("tag")).alias("pt"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("pt")).getField("tag").alias("tags"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.functions.dates import with_created_at
-from postlens.operators import approx, ordering, prepare, scores, similarity, tagging, terms, topics
+from postlens.operators import approx, community, ordering, prepare, scores, similarity, tagging, terms, topics
 from postlens.operators.upsert import QuestionStore, upsert_by_id
 from postlens.session import checkpointed, work_dir
 from postlens.sources import files
@@ -212,6 +212,31 @@ def yearly_trend_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.yearly_trend_topics(prepared_questions(spark, tables_dir))
 
 
+# ------------------------------------------------------------ community
+
+
+def tag_experts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten authors whose answers score highest in each tag."""
+    return community.tag_experts(prepared_answers(spark, tables_dir), Exports(spark, tables_dir).post_tags)
+
+
+def tag_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many questions of each tag get an answer, and how soon."""
+    ex = Exports(spark, tables_dir)
+    return community.tag_response_times(ex.question_posts, ex.answer_posts, ex.post_tags)
+
+
+def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags used on the same questions, and how strongly they attract each other."""
+    return community.related_tags(Exports(spark, tables_dir).post_tags)
+
+
+def author_expertise_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors scored by whose questions they answer."""
+    ex = Exports(spark, tables_dir)
+    return community.author_expertise(ex.question_posts, ex.answer_posts)
+
+
 # ------------------------------------------------------------ reports
 
 
@@ -237,6 +262,11 @@ def tfidf_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.preview(tfidf, ["id", "term"], 10)
 
 
+def yearly_trend_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """rank, year, tag, total_score: the first ten yearly trends in (year, tag) order."""
+    return ordering.preview(yearly_trend_topics(spark, tables_dir), ["year", "tag"], 10)
+
+
 def answer_prefix_sample(spark: SparkSession, tables_dir: str, n: int = 10000) -> DataFrame:
     return ordering.prefix_sample(prepared_answers(spark, tables_dir), n)
 
