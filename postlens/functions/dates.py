@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 # The accepted shape; the parser below then rejects impossible days and hours.
 ISO_OFFSET_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
-    r"(?::[0-9]{2}(?:\.[0-9]{1,9})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:[0-9]{2})$"
 )
 ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
+# Digits of a fraction beyond the nanoseconds, which the parser does not take.
+BELOW_NANOSECONDS = r"(\.[0-9]{9})[0-9]+"
 
 
 def parse_created_at(c: Column | str) -> Column:
     """The instant a creation text denotes, or null when it is not valid."""
     col = F.col(c) if isinstance(c, str) else c
+    text = F.regexp_replace(col, BELOW_NANOSECONDS, "$1")
     return F.when(
-        col.rlike(ISO_OFFSET_SHAPE), F.try_to_timestamp(col, F.lit(ISO_OFFSET_FORMAT))
+        col.rlike(ISO_OFFSET_SHAPE), F.try_to_timestamp(text, F.lit(ISO_OFFSET_FORMAT))
     )
 
 

@@ -87,7 +87,7 @@ def strip_digits(c: Column | str) -> Column:
 
 def lowercase_text(c: Column | str) -> Column:
     """Full Unicode lower-casing, independent of the JVM locale."""
-    return F.lower(_col(c))
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
 
 
 def strip_non_alphanumeric(c: Column | str) -> Column:

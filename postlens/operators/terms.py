@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postlens.functions.text import words_by_delimiters, words_by_whitespace_run
+from postlens.session import checkpointed
 
 # Corpus size the fixed inverse document frequency assumes.
 FIXED_CORPUS_SIZE = 585888
@@ -80,13 +81,14 @@ def tfidf_corpus(questions: DataFrame) -> DataFrame:
 
     tfidf = tf * ln(N / (df + 1)) where N is the number of distinct question
     ids and df the number of ids whose body holds the term.  N is a scalar
-    subquery, evaluated once and shipped to the tasks as a constant.  Document
-    frequencies are aggregated per term and joined back; adaptive execution
-    can split the partitions of very common terms.
+    subquery, evaluated once and shipped to the tasks as a constant.  Term
+    counts and document frequencies are stored first: the questions are read
+    once, and the join reads both sides from plain shuffles, which adaptive
+    execution can split where a term is in a large share of the questions.
     """
-    tf = term_frequency(questions)
-    n_docs = questions.select(F.count_distinct("id")).scalar()
-    dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    tf = checkpointed(term_frequency(questions))
+    n_docs = tf.select(F.count_distinct("id")).scalar()
+    dfs = checkpointed(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     return tf.join(dfs, "term").select(
         "id",
         "term",

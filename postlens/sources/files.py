@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from postlens import schemas
 from postlens.sources.exports import null_out_tokens
@@ -81,8 +82,21 @@ def read_raw_answers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_tags(spark: SparkSession, path: str) -> DataFrame:
-    """Raw tags export (Id, Tag) from Latin-1 CSV; single-line, so splittable."""
-    return _read_raw_csv(spark, path, schemas.RAW_TAGS, RAW_TAG_HEADER, False)
+    """Raw tags export (Id, Tag) from Latin-1 CSV; single-line, so splittable.
+
+    ``pos`` counts the tags of each question in file order.
+    """
+    tags = _read_raw_csv(spark, path, schemas.RAW_TAGS, RAW_TAG_HEADER, False)
+    # A split is read by one task from top to bottom, so these three order all lines.
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    in_order = Window.partitionBy("id").orderBy("place")
+    return tags.select("id", "tag", place.alias("place")).select(
+        "id", "tag", F.row_number().over(in_order).alias("pos")
+    )
 
 
 # ------------------------------------------------------------ exchange lines
@@ -190,15 +204,19 @@ def read_prepared_answers(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------ result sinks
 
 
-def result_lines(df: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
-    """line: 'key<TAB>value' ordered by the key columns."""
-    key_text = F.concat_ws("\t", *[F.col(k).cast("string") for k in key])
-    return df.orderBy(*key).select(F.concat_ws("\t", key_text, value.cast("string")).alias("line"))
+def result_lines(
+    df: DataFrame, key: Sequence[str], value: Column, then_by: Sequence[str] = ()
+) -> DataFrame:
+    """line: 'key<TAB>value' ordered by the key columns, then by ``then_by``."""
+    texts = [c.cast("string") for c in [*map(F.col, key), value]]
+    return df.orderBy(*key, *then_by).select(F.concat_ws("\t", *texts).alias("line"))
 
 
-def write_results(df: DataFrame, path: str, key: Sequence[str], value: Column) -> None:
-    """Write 'key<TAB>value' lines ordered by key, replacing ``path``."""
-    write_lines(result_lines(df, key, value), path)
+def write_results(
+    df: DataFrame, path: str, key: Sequence[str], value: Column, then_by: Sequence[str] = ()
+) -> None:
+    """Write the :func:`result_lines` of ``df``, replacing ``path``."""
+    write_lines(result_lines(df, key, value, then_by), path)
 
 
 STAT_LABELS = (
