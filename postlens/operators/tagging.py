@@ -26,12 +26,14 @@ its tags row by row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import words_by_whitespace_run
 from postlens.operators.blocked_topk import top_k_dot_products
+from postlens.session import checkpointed
 
 # Entries of the vectors that are not words; cleaned words never hold spaces.
 PRIOR_TERM = " prior"
@@ -71,7 +73,8 @@ def train_tag_model(questions: DataFrame, alpha: float = 1.0) -> TagModel:
     counts = question_word_counts(questions)
     labels = questions.select("id", F.explode(F.array_distinct("tags")).alias("tag")).distinct()
     n_docs = questions.select(F.count_distinct("id")).scalar()
-    vocabulary = counts.select("word").distinct()
+    # Stored, so that joins on a very common word can be split.
+    vocabulary = checkpointed(counts.select("word").distinct())
     n_words = vocabulary.select(F.count(F.lit(1))).scalar()
 
     word_tag = counts.join(labels, "id").groupBy("word", "tag").agg(F.sum("c").alias("n"))
@@ -124,3 +127,17 @@ def suggest_tags(model: TagModel, questions: DataFrame, k: int = 3, **blocking)
         .join(carried, ["id", "tag"], "left")
         .select("id", "rank", "tag", "score", F.coalesce("carried", F.lit(False)).alias("carried"))
     )
+
+
+def suggest_for_training_questions(questions: DataFrame, k: int = 3, folds: int = 2, **blocking) -> DataFrame:
+    """As :func:`suggest_tags`, for the questions that the models are trained on.
+
+    The questions are dealt into ``folds`` by id, and each fold is scored by a
+    model of the others, so no question finds its own tags in the model.
+    """
+    fold = F.pmod(F.xxhash64("id"), F.lit(folds))
+    parts = []
+    for i in range(folds):
+        model = train_tag_model(questions.where(fold != i))
+        parts.append(suggest_tags(model, questions.where(fold == i), k, **blocking))
+    return reduce(DataFrame.unionByName, parts)

@@ -199,9 +199,24 @@ def question_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """id, rank, tag, score, carried: three suggested tags per prepared
-    question from a Naive Bayes model trained on all prepared questions."""
-    questions = stored_questions(spark, tables_dir)
-    return tagging.suggest_tags(tagging.train_tag_model(questions), questions, k=3)
+    question from Naive Bayes models trained on other prepared questions."""
+    return tagging.suggest_for_training_questions(stored_questions(spark, tables_dir), k=3)
+
+
+def stored_sister_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared questions of the sister site, checkpointed like :func:`stored_questions`."""
+    ex = Exports(spark, tables_dir)
+    return checkpointed(prepare.prepare_questions(ex.topic_posts, ex.topic_tags))
+
+
+def sister_tag_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`tag_suggestions`, for the questions of the sister site."""
+    return tagging.suggest_for_training_questions(stored_sister_questions(spark, tables_dir), k=3)
+
+
+def sister_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`question_topic_clusters`, for the questions of the sister site."""
+    return topics.question_topics(stored_sister_questions(spark, tables_dir))
 
 
 def yearly_tag_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,8 @@ QUESTION_POSTS = "question_posts"
 ANSWER_POSTS = "answer_posts"
 POST_TAGS = "post_tags"
 QUESTION_UPDATES = "question_updates"
+TOPIC_POSTS = "topic_posts"
+TOPIC_TAGS = "topic_tags"
 
 
 def is_missing(c: Column | str, dtype: T.DataType | None = None) -> Column:
@@ -138,3 +140,13 @@ class Exports:
     @property
     def question_updates(self) -> DataFrame:
         return read_question_updates(self.spark, self.path(QUESTION_UPDATES))
+
+    @property
+    def topic_posts(self) -> DataFrame:
+        """Questions of the sister site."""
+        return self._text(read_question_posts(self.spark, self.path(TOPIC_POSTS)))
+
+    @property
+    def topic_tags(self) -> DataFrame:
+        """Tags of the sister site's questions."""
+        return read_post_tags(self.spark, self.path(TOPIC_TAGS))

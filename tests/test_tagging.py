@@ -1,6 +1,6 @@
 """Tag suggestions: scores equal a direct Naive Bayes computation over every
 tag, and the model recovers planted tag vocabularies on held-out questions.
-All questions here are made up for the tests."""
+Most questions here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 from postlens.operators import tagging
+from postlens.plans import jobs
 
 SCHEMA = "id long, title string, body string, tags array<string>"
 
@@ -82,3 +83,20 @@ def test_held_out_questions_get_their_planted_tags(spark):
     assert len(got) == 120
     hits = sum(r.carried and r.tag in topics for r in got)
     assert hits / len(got) >= 0.95
+
+
+def test_a_question_does_not_find_its_own_tag(spark):
+    rows = [(i, f"word{i}", f"word{i} common text", [f"tag{i}"]) for i in range(40)]
+    questions = spark.createDataFrame(rows, SCHEMA)
+    got = tagging.suggest_for_training_questions(questions, k=1).collect()
+    assert len(got) == 40 and not any(r.carried for r in got)
+
+
+def test_suggestions_beat_the_commonest_tags(spark, sf001):
+    """Share of tagged questions that carry their first suggestion."""
+    questions = jobs.stored_sister_questions(spark, sf001)
+    got = jobs.sister_tag_suggestions(spark, sf001).where("rank = 1").collect()
+    tags = {r.id: set(r.tags) for r in questions.collect()}
+    commonest = max(sum(t in own for own in tags.values()) for t in set().union(*tags.values()))
+    assert len(got) == len(tags)
+    assert sum(r.carried for r in got) > 1.5 * commonest
