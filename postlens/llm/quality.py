@@ -3,12 +3,18 @@
 Each text gets counts and, from them, five shares between 0 and 1 (symbols,
 repeated lines, repeated words, capitals, long words).  A text is rejected
 when one of its shares reaches the cutoff of its language.  Cutoffs come from
-labelled holdout texts: for every language and share they are tightened step
-by step, from 1.00 down, and a step is taken only while the exact binomial
-test shows, from the good texts it would reject, that the true rate of false
-rejection is below the allowed one.  The test level is divided by the number
-of (language, share) pairs, and steps are tested in a fixed order up to the
-first failure, so with probability 1 - ``delta`` every cutoff holds.
+labelled holdout texts.  For every language the cutoffs of all shares are
+tightened together along one fixed path, and a step is taken only while the
+exact binomial test shows, from the good texts it would reject, that the true
+rate of false rejection is below the allowed one.  With four languages, that
+takes about 450 good texts in a language.
+
+The path ends early where good texts have one high share, such as long words
+in a script without spaces.  So each share is also tightened by itself, with
+its part of the allowed rate, and these cutoffs are used where they gain more.
+The test level is divided among languages and sequences, and each sequence is
+tested in a fixed order up to the first failure, so with probability
+1 - ``delta`` all cutoffs hold.
 
 Defined cases: a null or empty text has no words and fails the base rule; a
 language without a two- or three-letter code counts as "other"; languages
@@ -35,6 +41,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SHARES = ("symbols", "repeated_lines", "repeated_words", "capitals", "long_words")
 STEPS = 100  # cutoffs are multiples of 1 / STEPS
 LONG_WORD = 50  # a mean word length of this many characters is a share of 1
+ORDINARY = (1, 50, 50, 30, 30)  # steps that prose seldom reaches, in the order of SHARES
+STRICT = 30  # places of the path that go below ORDINARY
+TOGETHER = 0.9  # part of the test level that the common path gets
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -128,6 +137,44 @@ def choose_cutoff(good: list[int], bad: list[int], alpha: float, level: float) -
     return best
 
 
+def path_cutoffs(place: int) -> list[int]:
+    """Cutoff steps of all shares at a place of the common path.
+
+    From STEPS down to STRICT they go in proportion from 1.00 to ORDINARY, and
+    from there to the first step.
+    """
+    if place >= STRICT:
+        return [low + (STEPS - low) * (place - STRICT) // (STEPS - STRICT) for low in ORDINARY]
+    return [1 + (low - 1) * (place - 1) // (STRICT - 1) for low in ORDINARY]
+
+
+def path_place(steps: Column) -> Column:
+    """The first place of the common path that rejects a text, 0 if none does."""
+    path = [(place, path_cutoffs(place)) for place in range(1, STEPS + 1)]
+    places = [
+        [max((place for place, cutoffs in path if cutoffs[i] <= step), default=0) for step in range(STEPS + 1)]
+        for i in range(len(SHARES))
+    ]
+    return F.greatest(*[F.get(F.array(*map(F.lit, row)), steps[i]) for i, row in enumerate(places)])
+
+
+def language_cutoffs(good: list[list[int]], bad: list[list[int]], alpha: float, level: float) -> list[int | None]:
+    """Cutoff steps of one language, in the order of SHARES.
+
+    ``good`` and ``bad`` count its labelled texts by step for every share, and
+    last by place of the common path.
+    """
+    place = choose_cutoff(good[-1], bad[-1], alpha, TOGETHER * level)
+    single = [
+        choose_cutoff(g, b, alpha / len(SHARES), (1 - TOGETHER) * level / len(SHARES)) for g, b in zip(good[:-1], bad)
+    ]
+    used = [(sum(good[i][cutoff:]), sum(bad[i][cutoff:])) for i, cutoff in enumerate(single) if cutoff is not None]
+    least_gain = max((caught for _, caught in used), default=0) - sum(lost for lost, _ in used)
+    if place is None or least_gain > sum(bad[-1][place:]) - sum(good[-1][place:]):
+        return single
+    return list(path_cutoffs(place))
+
+
 def calibrate(
     measured: DataFrame, labels: DataFrame, alpha: float = 0.01, delta: float = 0.05
 ) -> dict[str, list[int | None]]:
@@ -143,21 +190,17 @@ def calibrate(
     histogram = (
         measured.where(~base_failed(F.col("counts")))
         .join(holdout, "doc_id")
-        .select("stratum", "quality", F.posexplode(share_steps(F.col("counts"))).alias("share", "step"))
+        .select("stratum", "quality", share_steps(F.col("counts")).alias("steps"))
+        .select("stratum", "quality", F.posexplode(F.array_append("steps", path_place(F.col("steps")))).alias("share", "step"))
         .groupBy("stratum", "quality", "share", "step")
         .count()
         .collect()
     )
-    by_pair: dict[tuple[str, int], dict[int, list[int]]] = {}
+    counted: dict[str, list[list[list[int]]]] = {}
     for r in histogram:
-        pair = by_pair.setdefault((r.stratum, r.share), {0: [0] * (STEPS + 1), 1: [0] * (STEPS + 1)})
-        pair[r.quality][r.step] += r["count"]
-    cutoffs: dict[str, list[int | None]] = {}
-    for (code, share), pair in by_pair.items():
-        cutoffs.setdefault(code, [None] * len(SHARES))[share] = choose_cutoff(
-            pair[1], pair[0], alpha / len(SHARES), delta / len(by_pair)
-        )
-    return cutoffs
+        by_label = counted.setdefault(r.stratum, [[[0] * (STEPS + 1) for _ in range(len(SHARES) + 1)] for _ in range(2)])
+        by_label[r.quality][r.share][r.step] += r["count"]
+    return {code: language_cutoffs(good, bad, alpha, delta / len(counted)) for code, (bad, good) in counted.items()}
 
 
 def rejecting_shares(cutoffs: dict[str, list[int | None]], code: Column, counts: Column) -> Column:

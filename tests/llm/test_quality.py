@@ -64,6 +64,30 @@ def test_noisy_texts_go_and_good_ones_stay(spark):
     assert kept.columns == frame.columns and kept.count() == 3001
 
 
+def test_the_path_tightens_every_share():
+    path = [q.path_cutoffs(place) for place in range(q.STEPS, 0, -1)]
+    assert path[0] == [100] * 5 and path[q.STEPS - q.STRICT] == list(q.ORDINARY) and path[-1] == [1] * 5
+    assert all(b <= a for one, other in zip(path, path[1:]) for a, b in zip(one, other))
+
+
+def test_a_share_that_good_texts_have_does_not_shield_the_others():
+    good = [[5000] + [0] * 100 for _ in range(6)]
+    bad = [[0] * 101 for _ in range(6)]
+    good[4], good[5] = [0] * 100 + [5000], [0] * 100 + [5000]  # long words in every good text
+    bad[0][40] = 200
+    assert q.language_cutoffs(good, bad, 0.01, 0.0125) == [40, None, None, None, None]
+
+
+def test_a_few_hundred_labels_in_a_language_are_enough(spark):
+    # Prose and its noise are made up for the test.
+    docs = [(i, plain(i, 60), lang, 1) for n, lang in enumerate(("en", "de", "fr", "es")) for i in range(n * 1000, n * 1000 + 470)]
+    docs += [(i + 500, text.replace("x1", "#####"), lang, 0) for i, text, lang, _ in docs if i % 1000 < 20]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, quality int")
+    got = q.quality_verdicts(frame.drop("quality"), frame.select("doc_id", "quality")).join(frame, "doc_id").collect()
+    assert len(got) == 4 * 490
+    assert all(r.kept == bool(r.quality) for r in got)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
