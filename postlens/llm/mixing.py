@@ -1,12 +1,15 @@
 """Interleave sources so that every prefix holds their target weights.
 
-Documents of a source are put in hashed order and cut into blocks.  The blocks
-are scheduled as in proportionate-fair scheduling: block j of a source with
-weight w is released at time (j - 1) / w and due at j / w, and each time slot
-goes to the released block that is due first.  At any time a source has had
-its weight's share of the slots to within less than one block.  Weights are
-whole numbers of slots in a cycle, so the schedule of one cycle, a table of
-``cycle`` rows, repeats for ever.
+Documents of a source are put in hashed order and cut into blocks, one for each
+time slot.  The slots are shared out in levels of proportionate-fair scheduling
+between two: the lightest two sources are joined into one group, then the
+lightest two of what remains, until one group has all slots.  A group with
+weights v and w gives its members their parts of its own slots to within half a
+block, so block j of a member has one slot that follows from j, v and w alone.
+What a level is off by shrinks with every level below it, so at any time a source
+has had its target weight's share of the slots to within less than two blocks.
+Weights are kept to a part in 2^30, which adds a block only after two billion
+slots.
 
 All rows stay.  Once a source has run out, its slots stay empty and the others
 go on as before, so positions grow but need not be gapless.
@@ -20,46 +23,52 @@ from __future__ import annotations
 import heapq
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-CYCLE = 1000
 MAX_SOURCES = 200
 BLOCK_ROWS = 16
 REST = "rest"
+WHOLE = 1 << 30  # weights are whole parts of this
 
 
-def cycle_slots(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Whole slots per cycle, at least one each, nearest to the weights."""
+def slot_splits(weights: dict[str, float]) -> dict[str, list[dict[str, int]]]:
+    """For each stream the splits between its blocks and the slots, innermost
+    first: its side's weight, the weight of both sides and whether it is the
+    side that goes first."""
     total = sum(weights.values())
-    free = cycle - len(weights)
-    exact = {k: free * w / total for k, w in weights.items()}
-    slots = {k: 1 + int(x) for k, x in exact.items()}
-    by_rest = sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))
-    for k in by_rest[: cycle - sum(slots.values())]:
-        slots[k] += 1
-    return slots
-
-
-def schedule(slots: dict[str, int]) -> list[str]:
-    """The stream that each slot of one cycle goes to: earliest deadline first
-    among released blocks."""
-    cycle = sum(slots.values())
-    waiting = [(0, -(-cycle // n), k, 1) for k, n in slots.items()]
-    heapq.heapify(waiting)
-    released: list[tuple[int, str, int]] = []
-    order = []
-    for now in range(cycle):
-        while waiting and waiting[0][0] <= now:
-            _, due, k, block = heapq.heappop(waiting)
-            heapq.heappush(released, (due, k, block))
-        _, k, block = heapq.heappop(released)
-        order.append(k)
-        if block < slots[k]:
-            n = slots[k]
-            heapq.heappush(waiting, (block * cycle // n, -(-(block + 1) * cycle // n), k, block + 1))
-    return order
+    groups = [(max(1, round(WHOLE * w / total)), k, [k]) for k, w in weights.items()]
+    heapq.heapify(groups)
+    splits: dict[str, list[dict[str, int]]] = {k: [] for k in weights}
+    while len(groups) > 1:
+        light, heavy = heapq.heappop(groups), heapq.heappop(groups)
+        both = light[0] + heavy[0]
+        for first, (part, _, members) in enumerate((light, heavy)):
+            for k in members:
+                splits[k].append({"part": part, "both": both, "first": first})
+        heapq.heappush(groups, (both, min(light[1], heavy[1]), light[2] + heavy[2]))
+    return splits
+
+
+def whole_quotient(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def slot_of(block: Column, splits: Column) -> Column:
+    """The slot of a stream's block, both counted from 0.
+
+    A side has had round(slots * part / both) of its group's slots, halves
+    going to the side that is first.  Whole numbers keep the sides apart, and
+    the division comes before the product so that it can't overflow.
+    """
+
+    def outwards(at: Column, split: Column) -> Column:
+        odd, parts = 2 * at + 1, 2 * split["part"]
+        rest = (odd % parts) * split["both"] - split["first"]
+        return whole_quotient(odd, parts) * split["both"] + whole_quotient(rest, parts)
+
+    return F.aggregate(splits, block.cast("long"), outwards)
 
 
 def table_of(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
@@ -82,7 +91,6 @@ def mix_sources(
     weights: dict[str | None, float] | None = None,
     flatten: float = 0.7,
     block_rows: int = BLOCK_ROWS,
-    cycle: int = CYCLE,
     max_sources: int = MAX_SOURCES,
 ) -> DataFrame:
     """``row`` (all columns of ``docs``), ``stream``, ``block``, ``slot`` and
@@ -108,14 +116,8 @@ def mix_sources(
         target = target_weights(named, flatten, max_sources)
     if not target:
         target = {REST: 1.0}
-    order = schedule(cycle_slots(target, max(cycle, 10 * len(target))))
-    turns: dict[str, int] = {}
-    rows = []
-    for slot, k in enumerate(order):
-        rows.append({"stream": k, "turn": turns.get(k, 0), "slot_in_cycle": slot})
-        turns[k] = turns.get(k, 0) + 1
-    plan = table_of(spark, rows, "stream string, turn long, slot_in_cycle long")
-    sizes = table_of(spark, [{"stream": k, "turns": n} for k, n in turns.items()], "stream string, turns long")
+    splits = [{"stream": k, "splits": x} for k, x in slot_splits(target).items()]
+    plan = table_of(spark, splits, "stream string, splits array<struct<part: bigint, both: bigint, first: bigint>>")
 
     in_stream = F.when(F.col("stream").isin(list(target)), F.col("stream")).otherwise(REST)
     salted = named.withColumn("stream", in_stream).withColumn("salt", F.pmod("hash", F.lit(salts)))
@@ -132,10 +134,8 @@ def mix_sources(
         .join(offsets, ["stream", "salt"])
         .withColumn("block", F.floor(place / block_rows))
         .withColumn("in_block", place % block_rows)
-        .join(F.broadcast(sizes), "stream")
-        .withColumn("turn", F.col("block") % F.col("turns"))
-        .join(F.broadcast(plan), ["stream", "turn"])
-        .withColumn("slot", F.floor(F.col("block") / F.col("turns")) * len(order) + F.col("slot_in_cycle"))
+        .join(F.broadcast(plan), "stream")
+        .withColumn("slot", slot_of(F.col("block"), F.col("splits")))
         .select("row", "stream", "block", "slot", (F.col("slot") * block_rows + F.col("in_block")).alias("position"))
     )
 

@@ -1,20 +1,45 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postlens.llm import mixing as m
 
 
+def slots(splits, blocks):
+    """The slots of a stream's first blocks, in plain numbers."""
+    for block in range(blocks):
+        for x in splits:
+            block = ((2 * block + 1) * x["both"] - x["first"]) // (2 * x["part"])
+        yield block
+
+
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.floats(0.01, 100), min_size=1, max_size=12))
-def test_every_prefix_is_within_a_block_of_its_weights(weights):
-    slots = m.cycle_slots({f"s{i}": w for i, w in enumerate(weights)}, 200)
-    assert sum(slots.values()) == 200 and min(slots.values()) >= 1
-    had = dict.fromkeys(slots, 0)
-    for now, k in enumerate(m.schedule(slots), 1):
-        had[k] += 1
-        assert all(abs(had[s] - now * n / 200) < 1 for s, n in slots.items())
-    assert had == slots
+@given(st.lists(st.floats(0.01, 100), min_size=1, max_size=40))
+def test_every_prefix_is_near_its_target_weights(weights):
+    end, total = 3000, sum(weights)
+    splits = m.slot_splits({f"s{i}": w for i, w in enumerate(weights)})
+    order = [None] * end
+    for i in range(len(weights)):
+        for slot in slots(splits[f"s{i}"], end):
+            if slot >= end:
+                break
+            assert order[slot] is None
+            order[slot] = i
+    had = [0] * len(weights)
+    for now, i in enumerate(order, 1):
+        had[i] += 1
+        assert all(abs(n - now * w / total) < 2 for n, w in zip(had, weights))
+
+
+def test_the_share_holds_after_many_slots(spark):
+    weights = {"big": 10.0} | {f"s{i}": 20 / 19 for i in range(19)}  # a third and 19 equal parts
+    splits = m.slot_splits(weights)["big"]
+    rows = m.table_of(spark, [{"splits": splits}], "splits array<struct<part: bigint, both: bigint, first: bigint>>")
+    blocks = [0, 1, 2, 1000, 10**6, 10**8]
+    got = rows.select(*[m.slot_of(F.lit(n), F.col("splits")).alias(f"b{n}") for n in blocks]).first()
+    assert list(got)[:3] == list(slots(splits, 3))
+    assert all(abs(n + 1 - (slot + 1) / 3) < 2 for n, slot in zip(blocks, got))
 
 
 def test_all_rows_are_interleaved(spark):
