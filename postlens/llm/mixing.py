@@ -14,8 +14,13 @@ slots.
 All rows stay.  Once a source has run out, its slots stay empty and the others
 go on as before, so positions grow but need not be gapless.
 
-Defined cases: a null source is a source of its own; sources beyond the
-``max_sources`` largest share one stream; an empty table gives no rows.
+Sources beyond the ``max_sources`` largest are dealt into groups by hash.  A group
+is scheduled like a source, with the sum of its members' weights.  Inside it
+every document has a deadline, its place in its source over the source's weight,
+and the documents follow each other by deadline.
+
+Defined cases: a null source is a source of its own; an empty table gives no
+rows.
 """
 
 from __future__ import annotations
@@ -76,14 +81,55 @@ def table_of(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
 
-def target_weights(docs: DataFrame, flatten: float, max_sources: int) -> dict[str, float]:
-    """Row counts to the power ``flatten`` for the largest streams, and one
-    weight for all the others together."""
+def target_weights(docs: DataFrame, flatten: float, max_sources: int, groups: int) -> tuple[dict[str, float], dict[str, float]]:
+    """Row counts to the power ``flatten``: of the largest streams, and summed
+    over the members of each group of the others."""
     counts = docs.groupBy("stream").count()
     top = counts.orderBy(F.desc("count"), "stream").limit(max_sources).collect()
-    weights = {r.stream: float(r["count"]) ** flatten for r in top}
-    rest = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0] - sum(r["count"] for r in top)
-    return weights | ({REST: float(rest) ** flatten} if rest else {})
+    large = {r.stream: float(r["count"]) ** flatten for r in top}
+    if len(top) < max_sources:
+        return large, {}
+    others = counts.where(~F.col("stream").isin(list(large))).groupBy(group_of(F.col("stream"), groups).alias("group"))
+    return large, {r.group: r.weight for r in others.agg(F.sum(F.pow("count", F.lit(flatten))).alias("weight")).collect()}
+
+
+def group_of(stream: Column, groups: int) -> Column:
+    return F.concat(F.lit(REST), F.pmod(F.xxhash64(stream), F.lit(groups)))
+
+
+def placed(docs: DataFrame, salts: int) -> DataFrame:
+    """``docs`` with each row's ``place`` in its stream, in hashed order from 0,
+    and the number of ``rows`` of the stream."""
+    salted = docs.withColumn("salt", F.pmod("hash", F.lit(salts)))
+    stream = Window.partitionBy("stream")
+    earlier = stream.orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        salted.groupBy("stream", "salt")
+        .count()
+        .select(
+            "stream",
+            "salt",
+            F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"),
+            F.sum("count").over(stream).alias("rows"),
+        )
+    )
+    in_salt = Window.partitionBy("stream", "salt").orderBy("hash", "row.doc_id")
+    return (
+        salted.withColumn("number", F.row_number().over(in_salt))
+        .join(offsets, ["stream", "salt"])
+        .select("row", "stream", "hash", (F.col("before") + F.col("number") - 1).alias("place"), "rows")
+    )
+
+
+def placed_in_groups(docs: DataFrame, salts: int, flatten: float) -> DataFrame:
+    """``placed`` for small sources: their group is the stream, ordered by deadline."""
+    deadline = (F.col("place") + 0.5) / F.pow("rows", F.lit(flatten))
+    in_group = Window.partitionBy("stream").orderBy("deadline", "hash", "row.doc_id")
+    return (
+        placed(docs, salts)
+        .select("row", group_of(F.col("stream"), salts).alias("stream"), "hash", deadline.alias("deadline"), "rows")
+        .select("row", "stream", "hash", (F.row_number().over(in_group) - 1).cast("long").alias("place"), "rows")
+    )
 
 
 def mix_sources(
@@ -108,31 +154,25 @@ def mix_sources(
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null")).alias("stream"),
         F.xxhash64("doc_id").alias("hash"),
     )
+    groups: dict[str, float] = {}
     if weights:
         target = {"null" if k is None else f"={k}": w for k, w in weights.items()}
-        if not named.where(~F.col("stream").isin(list(target))).isEmpty():
+        named_in = F.col("stream").isin(list(target))
+        if not named.where(~named_in).isEmpty():
             target[REST] = min(target.values())
+        named = named.withColumn("stream", F.when(named_in, F.col("stream")).otherwise(REST))
     else:
-        target = target_weights(named, flatten, max_sources)
-    if not target:
-        target = {REST: 1.0}
-    splits = [{"stream": k, "splits": x} for k, x in slot_splits(target).items()]
+        target, groups = target_weights(named, flatten, max_sources, salts)
+    large = F.col("stream").isin(list(target))
+    rows = placed(named.where(large) if groups else named, salts)
+    if groups:
+        rows = rows.union(placed_in_groups(named.where(~large), salts, flatten))
+    splits = [{"stream": k, "splits": x} for k, x in slot_splits(target | groups).items()]
     plan = table_of(spark, splits, "stream string, splits array<struct<part: bigint, both: bigint, first: bigint>>")
 
-    in_stream = F.when(F.col("stream").isin(list(target)), F.col("stream")).otherwise(REST)
-    salted = named.withColumn("stream", in_stream).withColumn("salt", F.pmod("hash", F.lit(salts)))
-    earlier = Window.partitionBy("stream").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        salted.groupBy("stream", "salt")
-        .count()
-        .select("stream", "salt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    )
-    in_salt = Window.partitionBy("stream", "salt").orderBy("hash", "row.doc_id")
-    place = F.col("before") + F.col("number") - 1
+    place = F.col("place")
     return (
-        salted.withColumn("number", F.row_number().over(in_salt))
-        .join(offsets, ["stream", "salt"])
-        .withColumn("block", F.floor(place / block_rows))
+        rows.withColumn("block", F.floor(place / block_rows))
         .withColumn("in_block", place % block_rows)
         .join(F.broadcast(plan), "stream")
         .withColumn("slot", slot_of(F.col("block"), F.col("splits")))

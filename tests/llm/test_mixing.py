@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +60,18 @@ def test_all_rows_are_interleaved(spark):
     assert [r.doc_id for r in ordered.collect()] == [r.row.doc_id for r in got]
 
 
+def test_small_sources_keep_their_weights(spark):
+    docs = spark.range(16000).selectExpr("id as doc_id", "if(id < 8000, id % 50, 50 + id % 10) as source")
+    got = m.mix_sources(docs, max_sources=5, block_rows=4).select("row.source", "position").collect()
+    assert len(got) == 16000 and len({r.position for r in got}) == 16000
+    total = 50 * 160**0.7 + 10 * 800**0.7
+    for end in (2000, 4000):
+        had = Counter(r.source for r in got if r.position < end)
+        for source in range(60):
+            weight = (160 if source < 50 else 800) ** 0.7 / total
+            assert abs(had[source] - weight * end) <= 2 * 4, source
+
+
 @pytest.mark.parametrize("options", [{}, {"max_sources": 2}, {"weights": {"s1": 1.0}}])
 def test_many_sources_and_no_rows(spark, options):
     docs = spark.range(500).selectExpr("id as doc_id", "concat('s', id % 40) as source")
