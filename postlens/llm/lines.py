@@ -1,8 +1,8 @@
 """Repeated lines across documents, with small differences allowed.
 
 A line repeats an earlier one (by document id, then line number) if it is
-equal to it, or if it is long and within ``EDITS`` character edits of it.  The
-first of such lines stays where it is; the others leave their documents.
+equal to it or within ``EDITS`` character edits of it.  The first of such lines
+stays where it is; the others leave their documents.
 
 Edited lines are found by segments: a line is cut into EDITS + 1 pieces of
 even length, and of two lines within EDITS edits, one has a piece of the other
@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 from postlens.session import checkpointed
 
 MIN_CHARS = 16
-EDIT_MIN_CHARS = 60
-EDITS = 1
+EDITS = 2
 LETTERS = "etaoinsr"  # counted to rule out candidates early
 
 
@@ -187,7 +186,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = long_lines(docs)
     place = F.struct("doc_id", "line_no")
     classes = checkpointed(found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    edited = found.where(F.length("line") >= EDIT_MIN_CHARS).groupBy("h1", "h2").agg(F.first("line").alias("line"))
+    edited = found.groupBy("h1", "h2").agg(F.first("line").alias("line"))
     pairs = checkpointed(near_lines(edited))
     links = pairs.union(pairs.select("b1", "b2", "a1", "a2")).distinct()
     firsts = classes.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), "first")

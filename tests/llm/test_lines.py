@@ -75,3 +75,12 @@ def test_first_lines_stay_and_repeats_go(spark):
     links = {r.doc_id: r.repeats for r in m.repeated_lines(frame).collect()}
     assert [tuple(x) for x in links[2]] == [(2, 1, 2, 1)]
     assert m.drop_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_short_lines_and_two_edits_count(spark):
+    # The changes to the lines are made up for the test.
+    long, short = sentence(1), sentence(2, 20)
+    texts = [f"{long}\n{short}", f"{long[:20]}#{long[20:50]}#{long[51:]}", f"{short[:5]}#{short[6:]}!", f"###{short}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in m.without_repeats(frame).select("row.doc_id", "text").collect()}
+    assert got == {0: texts[0], 1: "", 2: "", 3: texts[3]}
