@@ -4,11 +4,12 @@ The fixed patterns find assignments to names such as ``password``, access keys
 and long hexadecimal numbers.  The tagger is a conditional random field over
 the pieces of a word (runs of letters and digits, and single marks), which it
 tags as beginning, inside or outside a secret.  Its features are the shape of
-a piece and of its neighbours, the word before, and whether the file looks
-like code or configuration; the best tags come from the Viterbi recursion.
-Only words of MIN_CHARS or more characters with a digit can hold a secret, and
-a secret holds no white space, so each such word is a chain of its own and all
-other words are outside.
+a piece and of its neighbours, the words before and after, and whether the file
+looks like code or configuration; the best tags come from the Viterbi recursion.
+A secret holds no white space, so each word that can hold one is a chain of its
+own: words of MIN_CHARS or more characters with a digit or with a capital after
+a small letter, and words of HINTED_CHARS or more at or after a hint such as
+``pwd``.  All other words are outside.
 
 It is trained on at most WORDS such words, tagged by the fixed patterns, and
 on made-up credentials of other forms in the same surroundings.  Words that no
@@ -33,15 +34,21 @@ from postlens.llm.sampling import about
 
 WORDS = 4000
 MIN_CHARS = 8
+HINTED_CHARS = 6
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24}")
-CANDIDATE = re.compile(rf"(?<!\S)(?=\S{{{MIN_CHARS}}})[^\s0-9]*[0-9]\S*")
+CANDIDATE = re.compile(rf"(?<!\S)(?=\S{{{MIN_CHARS}}})(?:[^\s0-9]*[0-9]|\S*?[a-z][A-Z])\S*")
 PIECE = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 HINT = re.compile(r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|login")
 UNCLEAR = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{14}")  # may be a secret that no pattern knows
+LED = re.compile(rf"(?:{HINT.pattern[4:]})[^\s:=]*\s*[:=]\s*[\"']?$|bearer\s+$", re.I)  # what follows is a value
+NEXT_WORD = re.compile(r"\s+(?:[:=]\s+)?(\S+)")
+CASE_TURN = re.compile("[a-z](?=[A-Z])")
+CAPITALS = re.compile("[A-Z]{2}")  # rare in names such as firstItemOfList
+FEATURES = 9  # of each piece
 OUTSIDE, BEGIN, INSIDE = range(3)
 PREFIXES = ["ghp_", "sk-", "xoxb-", "glpat-", "AIza", "npm_", ""]  # how common credentials begin
 
@@ -67,15 +74,20 @@ def shape(piece: str) -> str:
     return f"{kinds}{min(turns, 3)}{sum(len(piece) >= n for n in (4, 8, 14, 20, 32))}"
 
 
-def chain_features(pieces: list[str], before: str, code: bool) -> list[list[str]]:
-    """Features of each piece of one word."""
+def chain_features(pieces: list[str], before: str, after: str, code: bool) -> list[list[str]]:
+    """Features of each piece of one word, between the texts around it."""
     shapes = ["start", *map(shape, pieces), "end"]
-    hinted = bool(HINT.search(before))
+    hinted, led = bool(HINT.search(before)), bool(LED.search(before))
+    following = PIECE.search(after.split("\n")[0].strip())
+    following = shape(following[0]) if following else "end"
     rows = []
     for i, piece in enumerate(pieces):
         own = shapes[i + 1]
         hinted = hinted or bool(HINT.search(piece)) and not re.search("[0-9]", piece)
-        rows.append(["any", own, "<" + shapes[i], ">" + shapes[i + 2], f"hint{hinted}", f"code{code}", f"{own}{hinted}"])
+        led = led or hinted and i > 0 and pieces[i - 1] in ":="
+        turns = min(len(CASE_TURN.findall(piece)), 3)
+        rows.append(["any", own, "<" + shapes[i], ">" + shapes[i + 2], f"hint{hinted}", f"code{code}", f"{own}{hinted}",
+                     f"case{turns}{bool(CAPITALS.search(piece))}{led}{piece.isalnum()}{len(piece) >= HINTED_CHARS}", f"next{following}"])
     return rows
 
 
@@ -83,9 +95,21 @@ def looks_like_code(text: str) -> bool:
     return any(mark in text for mark in ("{", "};", "==", "\t", "://", "export "))
 
 
-def words_of(text: str) -> list[tuple[int, str, str]]:
-    """Start, word and preceding characters of each word that can hold a secret."""
-    return [(m.start(), m[0], text[max(0, m.start() - 24) : m.start()]) for m in CANDIDATE.finditer(text)]
+def words_of(text: str) -> list[tuple[int, str, str, str]]:
+    """Start, word and the characters around it of each word that can hold a secret."""
+    found = {m.start(): m[0] for m in CANDIDATE.finditer(text)}
+    for hint in HINT.finditer(text):
+        start, end = hint.span()
+        while start and not text[start - 1].isspace():
+            start -= 1
+        while end < len(text) and not text[end].isspace():
+            end += 1
+        word, after = text[start:end], NEXT_WORD.match(text, end)
+        if re.search(rf"[:=]\S{{{HINTED_CHARS}}}", word):
+            found[start] = word
+        if after and len(after[1]) >= HINTED_CHARS and not HINT.fullmatch(after[1]):  # "Authorization: Bearer" names a value
+            found[after.start(1)] = after[1]
+    return [(i, w, text[max(0, i - 24) : i], text[i + len(w) : i + len(w) + 24]) for i, w in sorted(found.items())]
 
 
 def values(text: str) -> list[tuple[int, int]]:
@@ -116,7 +140,7 @@ class Tagger:
             self.weights[-1, OUTSIDE] = 1.0
             return
         n, longest = len(chains), max(len(tags) for _, tags in chains)
-        index = np.full((n, longest, 7), len(names))
+        index = np.full((n, longest, FEATURES), len(names))
         gold, real = np.zeros((n, longest), int), np.zeros((n, longest), bool)
         for i, (rows, tags) in enumerate(chains):
             index[i, : len(tags)] = [[self.names[f] for f in row] for row in rows]
@@ -125,7 +149,7 @@ class Tagger:
         for _ in range(steps):
             tag, move = self.expected(self.weights[index].sum(axis=2), real)
             wrong = (np.eye(3)[gold] - tag) * real[:, :, None]
-            slope = np.stack([np.bincount(index.ravel(), np.repeat(wrong[:, :, k].ravel(), 7), len(names) + 1) for k in range(3)], 1)
+            slope = np.stack([np.bincount(index.ravel(), np.repeat(wrong[:, :, k].ravel(), FEATURES), len(names) + 1) for k in range(3)], 1)
             slope = slope / n - 1e-3 * self.weights
             before = np.concatenate([np.full((n, 1), 3), gold[:, :-1]], 1)
             seen = np.bincount((before * 3 + gold)[real], minlength=12).reshape(4, 3)
@@ -170,24 +194,36 @@ class Tagger:
         return tags[::-1]
 
 
-def training_chains(words: list[tuple[str, str, bool, list[tuple[int, int]]]], seed: int = 3):
+def training_chains(words: list[tuple[str, str, str, bool, list[tuple[int, int]]]], seed: int = 3):
     """Chains of the sampled words, and of made-up credentials in their surroundings."""
     rng, chains = random.Random(seed), []
     letters = "abcdefghijklmnopqrstuvwxyz"
     alphabets = ["0123456789abcdef", letters + "0123456789", letters.upper() + "0123456789", letters + letters.upper() + "0123456789"]
-    for word, before, code, spans in words:
+    for word, before, after, code, spans in words:
         pieces = PIECE.findall(word)[:200]
-        if spans or not UNCLEAR.search(word):
-            chains.append((chain_features(pieces, before, code), tags_of(pieces, 0, spans)))
+        unclear = UNCLEAR.search(word) or LED.search(before) or len(CASE_TURN.findall(word)) > 2
+        if spans or not unclear:
+            chains.append((chain_features(pieces, before, after, code), tags_of(pieces, 0, spans)))
         secret = rng.choice(PREFIXES) + "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(18, 48)))
         lead = rng.choice(["", "", "key=", '"', "token:"])
         pieces = PIECE.findall(lead + secret)
         made = tags_of(pieces, 0, [(len(lead), len(lead + secret))])
-        chains.append((chain_features(pieces, rng.choice([before, before, "auth token "]), code), made))
+        chains.append((chain_features(pieces, rng.choice([before, before, "auth token "]), after, code), made))
         plain = rng.choice(["2024-03-17T10:22:05", "+49-170-5550199", "someone.else42@mail.example.org", "v1.22.333", "10.0.0.255:8080",
                             "https://www.example.org/a/12345", "".join(rng.choices("0123456789", k=16)), "chapter12", "(1998-2004),"])
         pieces = PIECE.findall(plain)
-        chains.append((chain_features(pieces, before, code), [OUTSIDE] * len(pieces)))
+        chains.append((chain_features(pieces, before, after, code), [OUTSIDE] * len(pieces)))
+        name = rng.choice(["pwd", "pass", "login", "auth", "key", "credential"])
+        parts = ["".join(rng.choices(letters, k=rng.randrange(3, 9))) for _ in range(3)]
+        secret = rng.choice(["".join(parts).title(), "".join(p.title() for p in parts), "".join(parts),
+                             "".join(rng.choices(letters + letters.upper(), k=rng.randrange(8, 40)))])
+        lead = rng.choice(["", "", f"{name}=", f"{name}:"])
+        pieces = PIECE.findall(lead + secret)
+        made = tags_of(pieces, 0, [(len(lead), len(lead + secret))])
+        chains.append((chain_features(pieces, before if lead else rng.choice([f"{name}: ", f"{name} = ", "Bearer "]), after, code), made))
+        humps = "".join("".join(rng.choices(letters, k=rng.randrange(2, 9))).title() for _ in range(rng.randrange(2, 5)))
+        plain = rng.choice([humps, humps[0].lower() + humps[1:], parts[0] + parts[1]])
+        chains.append((chain_features([plain], rng.choice([before, f"the {name} "]) if not LED.search(before) else "", after, code), [OUTSIDE]))
     return chains
 
 
@@ -195,10 +231,10 @@ def all_spans(text: str, tagger: Tagger) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the fixed patterns and of what the tagger adds."""
     base = base_spans(text)
     added, code = [], looks_like_code(text)
-    for start, word, before in words_of(text):
+    for start, word, before, after in words_of(text):
         pieces = PIECE.findall(word)
         at, open_span = start, None
-        for piece, tag in zip(pieces, tagger.decode(chain_features(pieces, before, code))):
+        for piece, tag in zip(pieces, tagger.decode(chain_features(pieces, before, after, code))):
             if tag == BEGIN or tag == INSIDE and open_span is None:
                 open_span = [at, at]
                 added.append(open_span)
@@ -207,7 +243,7 @@ def all_spans(text: str, tagger: Tagger) -> list[tuple[int, int, int]]:
             else:
                 open_span[1] = at + len(piece)
             at += len(piece)
-    new = [(a, 3, b) for a, b in added if b - a >= MIN_CHARS and not any(a < end and start < b for start, _, end in base)]
+    new = [(a, 3, b) for a, b in added if b - a >= HINTED_CHARS and not any(a < end and start < b for start, _, end in base)]
     return sorted(base + new)
 
 
@@ -218,21 +254,21 @@ def listed(spans: list[tuple[int, int, int]]) -> str:
 def learn(docs: DataFrame) -> Tagger:
     """A tagger fitted on words of a bounded number of documents."""
 
-    @F.pandas_udf("array<struct<word string, before string, code boolean, spans array<array<int>>>>")
+    @F.pandas_udf("array<struct<word string, before string, after string, code boolean, spans array<array<int>>>>")
     def candidates(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
             known, code = values(text), looks_like_code(text)
             out.append([
-                {"word": w[:400], "before": before, "code": code,
+                {"word": w[:400], "before": before, "after": after, "code": code,
                  "spans": [[max(0, a - i), b - i] for a, b in known if a < i + len(w) and i < b]}
-                for i, w, before in words_of(text)
+                for i, w, before, after in words_of(text)
             ])
         return pd.Series(out)
 
     some = about(docs, 4 * WORDS, "doc_id").select(F.explode(candidates(F.coalesce("text", F.lit("")))).alias("w"))
     rows = some.select("w.*").limit(WORDS).collect()
-    return Tagger(training_chains([(r.word, r.before, r.code, [tuple(s) for s in r.spans]) for r in rows]))
+    return Tagger(training_chains([(r.word, r.before, r.after, r.code, [tuple(s) for s in r.spans]) for r in rows]))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
