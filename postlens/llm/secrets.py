@@ -243,7 +243,7 @@ def all_spans(text: str, tagger: Tagger) -> list[tuple[int, int, int]]:
             else:
                 open_span[1] = at + len(piece)
             at += len(piece)
-    new = [(a, 3, b) for a, b in added if b - a >= HINTED_CHARS and not any(a < end and start < b for start, _, end in base)]
+    new = [(a, 3, b) for a, b in added if b - a >= HINTED_CHARS and not any(start <= a and b <= end for start, _, end in base)]
     return sorted(base + new)
 
 
