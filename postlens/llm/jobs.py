@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm import (
+    alignment,
     byte_bpe,
     extraction,
+    language,
     lines,
     minhash,
     mixing,
@@ -77,3 +79,13 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language.languages(table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return alignment.alignment_summaries(table(spark, folder, "documents"))
