@@ -2,10 +2,9 @@
 text files and the typed question store.
 
 Raw CSV exports are Latin-1 files with a header and quoted multi-line HTML.
-A multi-line CSV file cannot be split, so a reader gets one task per file;
-exports should arrive as many files, and callers repartition before heavy
-text work.  The prepared exchange form is one line per row, so it is read
-split-wise in parallel.
+The prepared exchange form has no header and mostly one line per row, but a
+date may hold a line feed.  Both are read by many tasks, however large a
+file is (see :mod:`postlens.sources.records`).
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql.window import Window
 
 from postlens import schemas
 from postlens.sources.exports import null_out_tokens
+from postlens.sources.records import read_records
 
 # Character set of the raw exports: every byte is one character.
 RAW_ENCODING = "ISO-8859-1"
@@ -28,40 +28,36 @@ RAW_ANSWER_HEADER = ["Id", "OwnerUserId", "CreationDate", "ParentId", "Score", "
 RAW_TAG_HEADER = ["Id", "Tag"]
 
 
-def _as_text(schema: T.StructType, names: Sequence[str]) -> T.StructType:
+def _as_text(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def _read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    header: Sequence[str],
-    multi_line: bool,
-) -> DataFrame:
-    """Read every field as text, null out the export's null tokens, then cast.
+def parse_records(records: DataFrame, schema: T.StructType, encoding: str) -> DataFrame:
+    """The fields of CSV records; one with too few or too many fails the job."""
+    options = {"escape": '"', "mode": "FAILFAST", "multiLine": "true"}
+    # Generated, so that reading several fields parses a record once.
+    row = F.from_csv(F.decode("record", encoding), schemas.ddl(schema), options)
+    return records.select(F.inline(F.array(row)))
+
+
+def _typed(raw: DataFrame, schema: T.StructType, header: Sequence[str]) -> DataFrame:
+    """Null out the export's null tokens in text fields, then cast them.
 
     Casting after the token check lets 'NA' in a numeric column mean null,
     while any other non-numeric text fails the job, whatever the session's
     ANSI setting.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("encoding", RAW_ENCODING)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(_as_text(schema, header))
-        .csv(path)
-    )
     raw = null_out_tokens(raw)
     return raw.select(
         *[_strict_cast(h, f.dataType).alias(f.name) for h, f in zip(header, schema.fields[: len(header)])]
     )
 
 
+def _read_posts(spark: SparkSession, path: str, schema: T.StructType, header: Sequence[str]) -> DataFrame:
+    records = read_records(spark, path, header=True)
+    return _typed(parse_records(records, _as_text(header), RAW_ENCODING), schema, header)
+
+
 def _strict_cast(name: str, dtype: T.DataType):
     """Text column ``name`` as ``dtype``; text that does not convert fails the job."""
     if isinstance(dtype, T.StringType):
@@ -73,12 +69,12 @@ def _strict_cast(name: str, dtype: T.DataType):
 
 def read_raw_questions(spark: SparkSession, path: str) -> DataFrame:
     """Raw questions export from Latin-1 multi-line CSV."""
-    return _read_raw_csv(spark, path, schemas.RAW_QUESTIONS, RAW_QUESTION_HEADER, True)
+    return _read_posts(spark, path, schemas.RAW_QUESTIONS, RAW_QUESTION_HEADER)
 
 
 def read_raw_answers(spark: SparkSession, path: str) -> DataFrame:
     """Raw answers export from Latin-1 multi-line CSV."""
-    return _read_raw_csv(spark, path, schemas.RAW_ANSWERS, RAW_ANSWER_HEADER, True)
+    return _read_posts(spark, path, schemas.RAW_ANSWERS, RAW_ANSWER_HEADER)
 
 
 def read_raw_tags(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +82,15 @@ def read_raw_tags(spark: SparkSession, path: str) -> DataFrame:
 
     ``pos`` counts the tags of each question in file order.
     """
-    tags = _read_raw_csv(spark, path, schemas.RAW_TAGS, RAW_TAG_HEADER, False)
+    raw = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("encoding", RAW_ENCODING)
+        .option("mode", "FAILFAST")
+        .schema(_as_text(RAW_TAG_HEADER))
+        .csv(path)
+    )
+    tags = _typed(raw, schemas.RAW_TAGS, RAW_TAG_HEADER)
     # A split is read by one task from top to bottom, so these three order all lines.
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
@@ -111,16 +115,28 @@ def csv_field(c: Column) -> Column:
     ).otherwise(F.coalesce(text, F.lit("NA")))
 
 
+def post_line(posts: DataFrame) -> Column:
+    """A prepared question or answer as headerless CSV, tags joined by spaces."""
+    if "tags" in posts.columns:
+        fields = [F.col(c) for c in schemas.QUESTION_COLUMNS[:-1]] + [F.array_join("tags", " ")]
+    else:
+        fields = [F.col(c) for c in schemas.ANSWER_COLUMNS]
+    return F.concat_ws(",", *[csv_field(f) for f in fields])
+
+
 def question_lines(questions: DataFrame) -> DataFrame:
-    """line: prepared questions as headerless CSV, tags joined by spaces."""
-    fields = [F.col(c) for c in schemas.QUESTION_COLUMNS[:-1]] + [F.array_join("tags", " ")]
-    return questions.select(F.concat_ws(",", *[csv_field(f) for f in fields]).alias("line"))
+    """line: prepared questions in the exchange form."""
+    return questions.select(post_line(questions).alias("line"))
 
 
 def answer_lines(answers: DataFrame) -> DataFrame:
-    """line: prepared answers as headerless CSV."""
-    fields = [F.col(c) for c in schemas.ANSWER_COLUMNS]
-    return answers.select(F.concat_ws(",", *[csv_field(f) for f in fields]).alias("line"))
+    """line: prepared answers in the exchange form."""
+    return answers.select(post_line(answers).alias("line"))
+
+
+def write_listing(posts: DataFrame, path: str) -> None:
+    """Write 'id<TAB>exchange line' of every prepared post in id order, replacing ``path``."""
+    write_results(posts, path, ["id"], post_line(posts))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -139,14 +155,7 @@ def write_prepared_answers(answers: DataFrame, path: str) -> None:
 
 
 def _read_exchange(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (
-        spark.read.option("header", False)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
-        .schema(schema)
-        .csv(path)
-    )
+    return parse_records(read_records(spark, path, header=False), schema, "UTF-8")
 
 
 def split_tags(c: Column | str) -> Column:
