@@ -7,13 +7,10 @@ updates twice gives the same table, so replays are harmless.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.sources.keyed import BUCKETS, KeyedTable
 
 
 def upsert_by_id(base: DataFrame, updates: DataFrame) -> DataFrame:
@@ -27,69 +24,13 @@ def upsert_by_id(base: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(updates.select(*cols).dropDuplicates(["id"]))
 
 
-_VERSION = re.compile(r"^version=(\d+)$")
-
-
-class QuestionStore:
-    """A questions table kept as numbered Parquet versions under one folder.
-
-    Each merge writes a new version next to the old ones, so a reader always
-    sees a complete version and a failed merge leaves the last one intact.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+class QuestionStore(KeyedTable):
+    """A questions table kept current by merging later exports into it."""
 
-    def versions(self) -> list[int]:
-        path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def version_path(self, version: int) -> str:
-        return os.path.join(self.root, f"version={version:08d}")
-
-    def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no question store version under {self.root}")
-        return self.spark.read.schema(schemas.RAW_QUESTIONS).parquet(self.version_path(v))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*schemas.RAW_QUESTION_COLUMNS).write.mode("overwrite").parquet(
-            self.version_path(version)
-        )
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        super().__init__(spark, root, schemas.RAW_QUESTIONS, ["id"], buckets)
 
     def seed(self, questions: DataFrame) -> int:
-        """Start the store from a first export, one row per id (version 0)."""
-        self.write(questions.select(*schemas.RAW_QUESTION_COLUMNS).dropDuplicates(["id"]), 0)
-        return 0
-
-    def merge(self, updates: DataFrame, version: int | None = None) -> int:
-        """Write the merge of ``updates`` into the latest version as a new one.
-
-        ``version`` names the new version (a stream passes its batch number so
-        a replayed batch rewrites the same version from the same base).
-        """
-        existing = [v for v in self.versions() if version is None or v < version]
-        if not existing:
-            raise FileNotFoundError(f"question store under {self.root} was never seeded")
-        base = self.read(existing[-1])
-        target = existing[-1] + 1 if version is None else version
-        self.write(upsert_by_id(base, updates), target)
-        return target
+        """Start the store from a first export, one row per id.  A store that
+        has been seeded stays as it is."""
+        return self.merge(questions, "first export", 0)

@@ -52,7 +52,7 @@ def stream_prepare_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_answer_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, out, ck = _folders(spark, "stream-answer-word-count")
     streaming.run_answer_word_count(spark, table_path(tables_dir, ANSWER_POSTS), out, ck)
-    return streaming.read_latest_version(spark, out, streaming.WORD_COUNT_SCHEMA)
+    return streaming.word_totals(spark, out).read()
 
 
 def stream_answer_score_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,21 +65,21 @@ def stream_question_body_word_count(spark: SparkSession, tables_dir: str) -> Dat
     base, out, ck = _folders(spark, "stream-question-body-word-count")
     tags = _tag_lists(spark, tables_dir, base)
     streaming.run_question_body_word_count(spark, table_path(tables_dir, QUESTION_POSTS), tags, out, ck)
-    return streaming.read_latest_version(spark, out, streaming.WORD_COUNT_SCHEMA)
+    return streaming.word_totals(spark, out).read()
 
 
 def stream_user_question_score_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, out, ck = _folders(spark, "stream-user-question-score-sum")
     tags = _tag_lists(spark, tables_dir, base)
     streaming.run_user_question_score_sum(spark, table_path(tables_dir, QUESTION_POSTS), tags, out, ck)
-    return streaming.read_latest_version(spark, out, streaming.USER_TOTAL_SCHEMA)
+    return streaming.author_totals(spark, out).read()
 
 
 def stream_yearly_trend_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, out, ck = _folders(spark, "stream-yearly-trend-topics")
     tags = _tag_lists(spark, tables_dir, base)
     streaming.run_yearly_trend_topics(spark, table_path(tables_dir, QUESTION_POSTS), tags, out, ck)
-    return streaming.read_latest_version(spark, out, streaming.TREND_SCHEMA)
+    return streaming.read_yearly_trends(spark, out)
 
 
 def stream_question_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ left off: no row is lost and none is counted twice.
 
 * Preparation streams append prepared rows through Spark's file sink, whose
   commit log makes each micro-batch land exactly once.
-* Running aggregates keep their state in Spark's state store.  After each
-  micro-batch the complete current result is written as a new numbered
-  version of a Parquet table (named by the batch id, so a replayed batch
-  rewrites the same version with the same rows); readers take the newest.
-* The question upsert stream merges each batch into a versioned store.
+* Running totals keep their state in Spark's state store.  Each micro-batch
+  gives the keys that it changed with their new totals, and those are merged
+  into a table stored by key; a replayed batch is recognised there.
+* The running score summary is a single row, written anew with each batch.
+* The question upsert stream merges each batch into the question store.
 
 ``run_*`` functions process everything available and return; pass
 ``continuous=True`` to get the running query back instead.
@@ -24,12 +24,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens import schemas
 from postlens.operators import prepare, scores, terms
 from postlens.operators.upsert import QuestionStore
 from postlens.sources.exports import read_post_tags
+from postlens.sources.keyed import KeyedTable
 
 _VERSION_PREFIX = "batch="
 
@@ -91,7 +93,8 @@ def versioned_result_stream(
     continuous: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep a streaming aggregation's complete result as numbered table versions.
+    """Keep a small aggregation's complete result as numbered table versions,
+    named by the batch, so a replayed batch rewrites the same one.
 
     ``finish`` turns the complete aggregate of a batch into the published
     table (for example keeping each year's top rows); it runs as an ordinary
@@ -126,6 +129,27 @@ def read_latest_version(spark: SparkSession, output_path: str, schema) -> DataFr
     return spark.read.schema(schema).parquet(os.path.join(output_path, max(done)))
 
 
+def keyed_result_stream(
+    result: DataFrame,
+    table: KeyedTable,
+    checkpoint_path: str,
+    continuous: bool = False,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep a streaming aggregation's result in ``table``: each batch merges the
+    rows of the keys that it changed."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, stream=checkpoint_path, batch=batch_id)
+
+    writer = (
+        result.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(merge)
+    )
+    return _finish(_trigger(writer, continuous, interval).start(), continuous)
+
+
 # ------------------------------------------------------------ preparation
 
 
@@ -178,10 +202,29 @@ def run_prepare_questions(
 
 # ------------------------------------------------------------ running results
 
-WORD_COUNT_SCHEMA = "word string, n bigint"
-USER_TOTAL_SCHEMA = "owner_user_id bigint, total_score bigint"
 RUNNING_STATS_SCHEMA = "n bigint, mean double, min int, max int, stddev double"
-TREND_SCHEMA = "year int, tag string, total_score bigint"
+
+
+def word_totals(spark: SparkSession, path: str) -> KeyedTable:
+    """word, n: the running word counts kept under ``path``."""
+    return KeyedTable(spark, path, T.StructType().add("word", "string").add("n", "long"), ["word"])
+
+
+def author_totals(spark: SparkSession, path: str) -> KeyedTable:
+    """owner_user_id, total_score: the running score totals kept under ``path``."""
+    schema = T.StructType().add("owner_user_id", "long").add("total_score", "long")
+    return KeyedTable(spark, path, schema, ["owner_user_id"])
+
+
+def yearly_tag_totals(spark: SparkSession, path: str) -> KeyedTable:
+    """year, tag, total_score: the running totals kept under ``path``."""
+    schema = T.StructType().add("year", "integer").add("tag", "string").add("total_score", "long")
+    return KeyedTable(spark, path, schema, ["year", "tag"])
+
+
+def read_yearly_trends(spark: SparkSession, path: str) -> DataFrame:
+    """Each year's top tags by the running totals under ``path``, all ties kept."""
+    return scores.top_per_group(yearly_tag_totals(spark, path).read(), "year", "total_score")
 
 
 def running_score_statistics(prepared: DataFrame) -> DataFrame:
@@ -203,7 +246,7 @@ def _nonempty(batch: DataFrame) -> DataFrame:
 def run_answer_word_count(spark, answers_path, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
     raw = read_stream(spark, answers_path, schemas.RAW_ANSWERS, max_files_per_trigger)
     counts = terms.answer_word_count(stream_prepared_answers(raw))
-    return versioned_result_stream(counts, output_path, checkpoint_path, continuous=continuous)
+    return keyed_result_stream(counts, word_totals(spark, output_path), checkpoint_path, continuous)
 
 
 def run_answer_score_statistics(spark, answers_path, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
@@ -215,25 +258,21 @@ def run_answer_score_statistics(spark, answers_path, output_path, checkpoint_pat
 def run_question_body_word_count(spark, questions_path, tag_lists, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
     raw = read_stream(spark, questions_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
     counts = terms.question_body_word_count(stream_prepared_questions(raw, tag_lists))
-    return versioned_result_stream(counts, output_path, checkpoint_path, continuous=continuous)
+    return keyed_result_stream(counts, word_totals(spark, output_path), checkpoint_path, continuous)
 
 
 def run_user_question_score_sum(spark, questions_path, tag_lists, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
     raw = read_stream(spark, questions_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
     totals = scores.user_score_sum(stream_prepared_questions(raw, tag_lists))
-    return versioned_result_stream(totals, output_path, checkpoint_path, continuous=continuous)
+    return keyed_result_stream(totals, author_totals(spark, output_path), checkpoint_path, continuous)
 
 
 def run_yearly_trend_topics(spark, questions_path, tag_lists, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
-    """Per-year tag totals as running state; every batch republishes each
-    year's top tags.  No watermark: late rows for old years still count."""
+    """Per-year tag totals as running state.  No watermark: late rows for old
+    years still count."""
     raw = read_stream(spark, questions_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
     totals = scores.yearly_tag_scores(stream_prepared_questions(raw, tag_lists))
-
-    def top(batch: DataFrame) -> DataFrame:
-        return scores.top_per_group(batch, "year", "total_score")
-
-    return versioned_result_stream(totals, output_path, checkpoint_path, top, continuous)
+    return keyed_result_stream(totals, yearly_tag_totals(spark, output_path), checkpoint_path, continuous)
 
 
 def run_question_upserts(
@@ -246,13 +285,13 @@ def run_question_upserts(
 ) -> StreamingQuery:
     """Merge each arriving batch of the later export into the question store.
 
-    Batch ``b`` always writes store version ``b + 1`` from the newest version
-    before it, so a batch replayed after a restart rebuilds the same version.
+    Each batch is merged into the newest version, whoever wrote it, and one
+    replayed after a restart changes nothing.
     """
     updates = read_stream(spark, updates_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, version=batch_id + 1)
+        store.merge(batch, stream=checkpoint_path, batch=batch_id)
 
     writer = updates.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     return _finish(_trigger(writer, continuous, "1 minute").start(), continuous)

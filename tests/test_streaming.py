@@ -48,7 +48,7 @@ def test_running_word_count_survives_restart(spark, sf001, scratch):
     raw = read_answer_posts(spark, os.path.join(sf001, "answer_posts.parquet"))
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     _two_rounds(spark, raw, scratch, lambda p: streaming.run_answer_word_count(spark, p, out, ck, 1))
-    got = streaming.read_latest_version(spark, out, streaming.WORD_COUNT_SCHEMA)
+    got = streaming.word_totals(spark, out).read()
     want = terms.answer_word_count(prepare.prepare_answers(raw))
     assert_same_rows(spark_rows(got), spark_rows(want))
 
@@ -70,11 +70,34 @@ def test_yearly_trend_stream_counts_late_rows(spark, odd, scratch):
     _two_rounds(
         spark, raw, scratch, lambda p: streaming.run_yearly_trend_topics(spark, p, tag_lists, out, ck, 1)
     )
-    got = streaming.read_latest_version(spark, out, streaming.TREND_SCHEMA)
+    got = streaming.read_yearly_trends(spark, out)
     want = scores.yearly_trend_topics(prepare.prepare_questions(raw, tags))
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_running_question_results_survive_restart(spark, odd, scratch):
+    raw = read_question_posts(spark, os.path.join(odd, "question_posts.parquet"))
+    tags = read_post_tags(spark, os.path.join(odd, "post_tags.parquet"))
+    tag_lists = streaming.save_tag_lists(spark, os.path.join(odd, "post_tags.parquet"), os.path.join(scratch, "tags"))
+    out = {n: os.path.join(scratch, n) for n in ("prepared", "words", "authors")}
+
+    def run(path):
+        for name, job in (
+            ("prepared", streaming.run_prepare_questions),
+            ("words", streaming.run_question_body_word_count),
+            ("authors", streaming.run_user_question_score_sum),
+        ):
+            job(spark, path, tag_lists, out[name], out[name] + "-checkpoint", 1)
+
+    _two_rounds(spark, raw, scratch, run)
+    want = prepare.prepare_questions(raw, tags)
+    assert_same_rows(spark_rows(spark.read.schema(schemas.QUESTIONS).parquet(out["prepared"])), spark_rows(want))
+    words = streaming.word_totals(spark, out["words"]).read()
+    assert_same_rows(spark_rows(words), spark_rows(terms.question_body_word_count(want)))
+    authors = streaming.author_totals(spark, out["authors"]).read()
+    assert_same_rows(spark_rows(authors), spark_rows(scores.user_score_sum(want)))
+
+
 def test_upsert_stream_replays_harmlessly(spark, odd, scratch):
     base = read_question_posts(spark, os.path.join(odd, "question_posts.parquet"))
     updates = read_question_updates(spark, os.path.join(odd, "question_updates.parquet"))
