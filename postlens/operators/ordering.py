@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from postlens.operators.scores import score_sample_statistics
@@ -62,28 +63,38 @@ def list_by_id(df: DataFrame) -> DataFrame:
     return df.orderBy("id")
 
 
-def prefix_sample(df: DataFrame, n: int = 10000) -> DataFrame:
-    """The first min(n, row count) rows in id order, sorted by id.
+def write_nested_samples(df: DataFrame, path: str, sizes: Sequence[int] = PREFIX_SIZES) -> None:
+    """Store the first rows in id order, up to the largest of ``sizes``, so that
+    samples of growing size share files: the folder ``up_to=n`` holds the rows
+    that the sample of n rows has beyond the next smaller one.
 
-    Only ids are numbered (a distributed sort of one column).  The prefix is
-    then every row whose id is below the id at position n - 1, plus as many
-    rows of that boundary id as the prefix holds; rows sharing an id are
-    copies, so which of them are taken does not matter.  Whole rows are only
-    filtered, never gathered: at most the boundary copies pass through one
-    task, and there are fewer than n of them.
+    ``df`` is stored first and its ids are numbered by a distributed sort.  The
+    id at the end of each sample then tells where every other row belongs.
+    Rows with such an id are copies of each other and are numbered one by one.
     """
-    placed = positions(df.select("id"), ["id"]).where(F.col("pos") < n)
-    bound = (
-        placed.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .agg(F.max("id").alias("edge"), F.max_by("c", "id").alias("copies"))
-        .first()
-    )
-    if bound.edge is None:
-        return df.limit(0)
-    below = df.where(F.col("id") < F.lit(bound.edge))
-    at_edge = df.where(F.col("id") == F.lit(bound.edge)).limit(bound.copies)
-    return below.unionByName(at_edge).orderBy("id")
+    df, sizes = checkpointed(df), sorted({n for n in sizes if n > 0})
+    ids = positions(df.select("id"), ["id"])
+    ends = {r.pos + 1: r.id for r in ids.where(F.col("pos").isin([n - 1 for n in sizes])).collect()}
+    # The row count may lie below the largest size.
+    up_to = F.lit(next((n for n in sizes if n not in ends), None))
+    for n in sorted(ends, reverse=True):
+        up_to = F.when(F.col("id") < ends[n], n).otherwise(up_to)
+    others = df.where(~F.col("id").isin(list(ends.values()))).withColumn("up_to", up_to)
+
+    first = ids.where(F.col("id").isin(list(ends.values()))).groupBy("id").agg(F.min("pos").alias("first"))
+    place = F.col("first") + F.row_number().over(Window.partitionBy("id").orderBy("id")) - 1
+    at_end = df.join(F.broadcast(first), "id").withColumn("place", place)
+    up_to = F.lit(None)
+    for n in reversed(sizes):
+        up_to = F.when(F.col("place") < n, n).otherwise(up_to)
+    rows = others.unionByName(at_end.withColumn("up_to", up_to).drop("first", "place"))
+    rows.where(F.col("up_to").isNotNull()).write.mode("overwrite").partitionBy("up_to").parquet(path)
+
+
+def read_nested_sample(spark: SparkSession, path: str, schema: T.StructType, n: int) -> DataFrame:
+    """The sample of ``n`` rows, one of the stored sizes, sorted by id; only its own files are read."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("up_to", T.LongType())])).parquet(path)
+    return stored.where(F.col("up_to") <= n).drop("up_to").orderBy("id")
 
 
 def positions(df: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -9,16 +9,19 @@ under a fresh folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens import schemas
 from postlens.functions import text
 from postlens.functions.dates import with_created_at
-from postlens.operators import approx, community, ordering, prepare, scores, similarity, tagging, terms, topics
+from postlens.operators import approx, audit, community, ordering, periods, prepare, scores, search, similarity, tagging, terms, topics
 from postlens.operators.upsert import QuestionStore, upsert_by_id
 from postlens.session import checkpointed, work_dir
 from postlens.sources import files
-from postlens.sources.exports import Exports
+from postlens.sources.exports import Exports, is_missing
 
 
 def prepared_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,15 +48,29 @@ def prepare_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared_answers(spark, tables_dir)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table in a fresh folder named for what it holds."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def prepare_with_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """source, outcome, n: how many raw posts preparation keeps, and how many it
+    rejects for which reason; the posts go to a fresh folder."""
+    ex = Exports(spark, tables_dir)
+    return audit.prepare_with_audit(ex.question_posts, ex.answer_posts, ex.post_tags, work_dir(spark, "audited"))
+
+
 def rejected_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """id, reason for every raw question preparation drops."""
+    """id, reason for every raw question preparation drops, kept in a quarantine table."""
     ex = Exports(spark, tables_dir)
-    return prepare.rejected_questions(ex.question_posts, ex.post_tags)
+    return stored(prepare.rejected_questions(ex.question_posts, ex.post_tags), "rejected-questions")
 
 
 def rejected_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """id, reason for every raw answer preparation drops."""
-    return prepare.rejected_answers(Exports(spark, tables_dir).answer_posts)
+    """id, reason for every raw answer preparation drops, kept in a quarantine table."""
+    return stored(prepare.rejected_answers(Exports(spark, tables_dir).answer_posts), "rejected-answers")
 
 
 def question_tag_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +172,10 @@ def answer_score_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_score_sample_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.score_sample_statistics(prepared_answers(spark, tables_dir))
+    """n, mean, median, min, max, stddev in the sample form, also written as a report."""
+    stats = checkpointed(scores.score_sample_statistics(prepared_answers(spark, tables_dir)))
+    files.write_stats_report(stats, work_dir(spark, "answer-score-report"))
+    return stats
 
 
 def tag_score_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,6 +211,15 @@ def similar_question_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_pairs(terms.tfidf_corpus(stored_questions(spark, tables_dir)))
 
 
+def search_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """search_id, rank, id, score: the ten prepared questions that best match
+    the title of each question of the later export."""
+    updates = Exports(spark, tables_dir).question_updates
+    title = F.filter(F.split(text.clean_text("title"), " "), lambda w: w != "")
+    searches = updates.where(~is_missing("title")).select("id", title.alias("words"))
+    return search.search_questions(searches, prepared_questions(spark, tables_dir))
+
+
 def question_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """id, topic, topic_size, topic_terms: the bisecting k-means topic of
     each prepared question and the heaviest terms of that topic."""
@@ -283,7 +312,10 @@ def yearly_trend_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_prefix_sample(spark: SparkSession, tables_dir: str, n: int = 10000) -> DataFrame:
-    return ordering.prefix_sample(prepared_answers(spark, tables_dir), n)
+    """The first n prepared answers in id order, stored with the smaller samples that they hold."""
+    path, sizes = work_dir(spark, "answer-samples"), [x for x in ordering.PREFIX_SIZES if x < n] + [n]
+    ordering.write_nested_samples(prepared_answers(spark, tables_dir), path, sizes)
+    return ordering.read_nested_sample(spark, path, schemas.ANSWERS, n)
 
 
 def answer_prefix_score_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,6 +330,21 @@ def approx_answer_score_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return approx.approx_score_quantiles(prepared_answers(spark, tables_dir))
 
 
+def period_score_quantiles(
+    spark: SparkSession, tables_dir: str, asked: Sequence[tuple[str, str]] | None = None
+) -> DataFrame:
+    """first_day, last_day, q, n, score of prepared answers: for the periods
+    ``asked`` for (first and last day, as in 2012-02-29), by default every month
+    and year, from stored summaries of the days."""
+    path = work_dir(spark, "daily-answer-scores")
+    periods.write_daily_summaries(prepared_answers(spark, tables_dir), path)
+    daily = periods.read_daily_summaries(spark, path)
+    if asked is None:
+        return periods.period_quantiles(daily, periods.calendar_periods(daily))
+    days = spark.createDataFrame(list(asked), "first_day string, last_day string")
+    return periods.period_quantiles(daily, days.select(*[F.to_date(c).alias(c) for c in days.columns]))
+
+
 def approx_question_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """distinct_words: approximate number of distinct question body words."""
     return approx.approx_distinct_words(terms.question_body_words(prepared_questions(spark, tables_dir)))
@@ -326,17 +373,23 @@ def prepared_answers_exchange_lines(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def list_questions_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared questions written as exchange lines, read back typed, by id."""
+    """Prepared questions written as exchange lines, read back typed, by id; the
+    listing is also written as text."""
     out = work_dir(spark, "prepared-questions")
     files.write_prepared_questions(prepared_questions(spark, tables_dir), out)
-    return ordering.list_by_id(files.read_prepared_questions(spark, out))
+    questions = files.read_prepared_questions(spark, out)
+    files.write_listing(questions, work_dir(spark, "questions-by-id"))
+    return ordering.list_by_id(questions)
 
 
 def list_answers_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared answers written as exchange lines, read back typed, by id."""
+    """Prepared answers written as exchange lines, read back typed, by id; the
+    listing is also written as text."""
     out = work_dir(spark, "prepared-answers")
     files.write_prepared_answers(prepared_answers(spark, tables_dir), out)
-    return ordering.list_by_id(files.read_prepared_answers(spark, out))
+    answers = files.read_prepared_answers(spark, out)
+    files.write_listing(answers, work_dir(spark, "answers-by-id"))
+    return ordering.list_by_id(answers)
 
 
 def question_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,12 @@ from __future__ import annotations
 import random
 import statistics
 
-from postlens.operators.ordering import positions, prefix_score_statistics
+from postlens.operators.ordering import (
+    positions,
+    prefix_score_statistics,
+    read_nested_sample,
+    write_nested_samples,
+)
 
 
 def _rows():
@@ -46,11 +51,13 @@ def test_prefix_statistics_of_nothing_is_empty(spark):
     assert prefix_score_statistics(df).count() == 0
 
 
-def test_prefix_sample_takes_the_first_rows_by_id(spark):
+def test_nested_samples_take_the_first_rows_by_id_and_share_files(spark, scratch):
     rows = [(i // 3, f"body {i // 3}") for i in range(90)]  # each id three times
     df = spark.createDataFrame(rows, "id long, body string").repartition(6)
-    from postlens.operators.ordering import prefix_sample
-
-    for n in (0, 1, 4, 45, 90, 500):
-        got = [(r.id, r.body) for r in prefix_sample(df, n).collect()]
-        assert got == sorted(rows)[:n]
+    sizes = (0, 1, 4, 45, 90, 500)
+    write_nested_samples(df, scratch, sizes)
+    for n in sizes:
+        sample = read_nested_sample(spark, scratch, df.schema, n)
+        assert [(r.id, r.body) for r in sample.collect()] == sorted(rows)[:n]
+        assert "PartitionFilters: [isnotnull(up_to" in sample._jdf.queryExecution().toString()
+    assert sum(spark.read.parquet(f"{scratch}/up_to={n}").count() for n in (1, 4, 45, 90)) == 90
