@@ -55,43 +55,37 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
 
 
-def sequence_counts(words: DataFrame) -> list[DataFrame]:
-    """lang, seq, n for sequences of ORDER characters down to one.  The longest
-    are counted as often as they occur, the shorter ones by how many different
-    characters come before them."""
-    padded = F.concat(F.lit(PAD), F.col("word"), F.lit(END))
-    starts = F.sequence(F.lit(1), F.length("word") + 1)
-    seqs = F.explode(F.transform(starts, lambda i: F.substr(F.col("padded"), i, F.lit(ORDER))))
-    levels = [
-        words.select("lang", "n", padded.alias("padded"), "word")
-        .select("lang", "n", seqs.alias("seq"))
-        .groupBy("lang", "seq")
-        .agg(F.sum("n").alias("n"))
-    ]
-    levels[0] = checkpointed(levels[0])  # the texts are read once for all of them
-    for _ in range(ORDER - 1):
-        shorter = levels[-1].select("lang", F.expr("substring(seq, 2)").alias("seq"))
-        levels.append(shorter.groupBy("lang", "seq").agg(F.count("*").alias("n")))
-    return levels
+def sequence_counts(words: DataFrame) -> DataFrame:
+    """lang, size, seq and n for sequences of one to ORDER characters.  The
+    longest are counted as often as they occur, the shorter ones by how many
+    different characters come before them."""
+    padded = F.concat(F.lit(PAD), F.col("word"), F.lit(END)).alias("padded")
+    starts = F.sequence(F.lit(1), F.length("padded") - ORDER + 1)
+    seqs = F.explode(F.transform(starts, lambda i: F.substr(F.col("padded"), i, F.lit(ORDER)))).alias("seq")
+    longest = words.select("lang", "n", padded).select("lang", "n", seqs).groupBy("lang", "seq").agg(F.sum("n").alias("n"))
+    longest = checkpointed(longest)  # the texts are read once for all sizes
+    sizes = F.explode(F.array(*[F.lit(i) for i in range(1, ORDER)])).alias("size")
+    ends = longest.select("lang", "seq", sizes).selectExpr("lang", "size", "right(seq, size) AS seq", "right(seq, size + 1) AS longer")
+    shorter = ends.distinct().groupBy("lang", "size", "seq").agg(F.count("*").alias("n"))
+    return longest.select("lang", F.lit(ORDER).alias("size"), "seq", "n").unionByName(shorter)
 
 
 def weights(counts: DataFrame) -> DataFrame:
     """lang, kind, seq and value: what each sequence adds to the probability of
     its last character ('own'), and the weight that its context leaves to
-    shorter ones ('rest').  The discount comes from the numbers of sequences
-    seen once and twice."""
-    seen = counts.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    shorter ones ('rest').  The discount of each language and size comes from
+    the numbers of sequences seen once and twice."""
+    seen = counts.groupBy("lang", "size").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
     discount = F.when(F.col("once") > 0, F.col("once") / (F.col("once") + 2 * F.col("twice"))).otherwise(0.5)
     # All sequences seen once would leave nothing for themselves.
-    seen = seen.select("lang", F.least(discount, F.lit(0.9)).alias("discount"))
-    context = F.expr("left(seq, length(seq) - 1)")
-    counts = counts.join(seen, "lang").withColumn("context", context)
-    contexts = counts.groupBy("lang", "context").agg(
-        F.sum("n").alias("total"), (F.first("discount") * F.count("*") / F.sum("n")).alias("rest")
+    seen = seen.select("lang", "size", F.least(discount, F.lit(0.9)).alias("discount"))
+    # A context is followed by at most as many sequences as there are characters.
+    contexts = counts.groupBy("lang", "size", F.expr("left(seq, size - 1)").alias("context")).agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct("seq", "n")).alias("after")
     )
-    own = counts.join(contexts, ["lang", "context"])
-    own = own.select("lang", F.lit("own").alias("kind"), "seq", ((F.col("n") - F.col("discount")) / F.col("total")).alias("value"))
-    return own.unionByName(contexts.select("lang", F.lit("rest").alias("kind"), F.col("context").alias("seq"), F.col("rest").alias("value")))
+    own = F.transform("after", lambda x: F.struct(F.lit("own").alias("kind"), x.seq.alias("seq"), ((x.n - F.col("discount")) / F.col("total")).alias("value")))
+    rest = F.struct(F.lit("rest").alias("kind"), F.col("context").alias("seq"), (F.col("discount") * F.size("after") / F.col("total")).alias("value"))
+    return contexts.join(seen, ["lang", "size"]).select("lang", F.inline(F.concat(own, F.array(rest))))
 
 
 def code_points(text: str) -> np.ndarray:
@@ -175,15 +169,12 @@ class Models:
 def model_rows(docs: DataFrame) -> DataFrame:
     """lang, kind, hash and value: the models of all languages in ``docs``."""
     sequence_hash = F.pandas_udf(sequence_hashes, "int")
-    parts = [weights(level) for level in sequence_counts(word_counts(docs))]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
+    rows = weights(checkpointed(sequence_counts(word_counts(docs))))
     # Sequences with equal hashes share a place.
     return rows.groupBy("lang", "kind", sequence_hash("seq").alias("hash")).agg(F.max("value").cast("float").alias("value"))
 
 
-def in_slices(texts: pd.Series, limit: int = 4 << 20) -> list[pd.Series]:
+def in_slices(texts: pd.Series, limit: int = 1 << 20) -> list[pd.Series]:
     """The texts in order, about ``limit`` characters at a time."""
     total = texts.str.len().fillna(0).cumsum()
     return [part for _, part in texts.groupby((total // limit).to_numpy())]
