@@ -8,7 +8,9 @@ ones less the class prior's part of toxic ones, and when this difference turns
 negative, a sign of overfitting, steps go the other way.  The prior is the
 share of toxic texts among labelled ones.
 
-Training uses at most TOXIC and UNLABELLED texts; every text is scored.
+Training uses at most TOXIC and UNLABELLED texts; every text is scored.  Spark
+counts the features of these texts and chooses the clear ones, so only those
+are gathered for each text.
 
 Defined cases: null and empty texts have no features and get the score of the
 bias alone; without toxic texts to learn from, every score is 0.
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.sampling import about
+from postlens.session import checkpointed
 
 TOXIC, UNLABELLED = 4000, 12_000
 SPACE = 1 << 20  # hashed features
@@ -40,33 +43,43 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.array([zlib.crc32(w.encode()) % SPACE for w in words | stems], np.int32))
 
 
+def clear_features(texts: DataFrame) -> DataFrame:
+    """feature: those whose share among the toxic ``texts`` (toxic, features)
+    differs by CLEAR standard errors from that among the others."""
+    n, m = (max(1, texts.where(F.col("toxic") == side).count()) for side in (True, False))
+    counts = texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count_if("toxic").alias("own"), F.count_if(~F.col("toxic")).alias("other"))
+    rate = (F.col("own") + F.col("other")) / (n + m)
+    error = F.greatest(F.sqrt(rate * (1 - rate) * (1 / n + 1 / m)), F.lit(1e-9))
+    return counts.where(F.abs(F.col("own") / n - F.col("other") / m) > CLEAR * error).select("feature")
+
+
+def risk(z: np.ndarray, n: int, prior: float) -> tuple[float, np.ndarray]:
+    """Estimated risk of the logits ``z``, of which the first ``n`` are those of
+    toxic texts, and the direction in each logit to step against."""
+    m, score = len(z) - n, 1 / (1 + np.exp(-np.clip(z, -40, 40)))
+    loss_if_clean = np.logaddexp(0, z)
+    clean = loss_if_clean[n:].mean() - prior * loss_if_clean[:n].mean()
+    as_clean = np.concatenate([-prior * score[:n] / n, score[n:] / m])
+    as_toxic = np.concatenate([prior * (score[:n] - 1) / n, np.zeros(m)])
+    total = prior * np.logaddexp(0, -z[:n]).mean() + max(clean, 0.0)
+    return total, as_toxic + as_clean if clean >= 0 else -as_clean
+
+
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300) -> np.ndarray:
-    """Weights of the hashed features; the last one is the bias."""
+    """Weights of the hashed features from the clear ones of each text; the last
+    weight is the bias."""
     n, m = len(toxic), len(unlabelled)
     weights = np.zeros(SPACE + 1)
     if not n or not m:
         weights[-1] = -np.inf
         return weights
-    columns = np.concatenate([*toxic, *unlabelled]).astype(np.int64)
     rows = np.repeat(np.arange(n + m), [len(x) for x in (*toxic, *unlabelled)])
-    own, all_ = np.bincount(columns[rows < n], minlength=SPACE) / n, np.bincount(columns[rows >= n], minlength=SPACE) / m
-    rate = (own * n + all_ * m) / (n + m)
-    error = np.sqrt(rate * (1 - rate) * (1 / n + 1 / m))
-    used = np.flatnonzero(np.abs(own - all_) > CLEAR * np.maximum(error, 1e-9))
-    position = np.full(SPACE, -1)
-    position[used] = np.arange(len(used))
-    rows, columns = rows[position[columns] >= 0], position[columns[position[columns] >= 0]]
-
+    used, columns = np.unique(np.concatenate([*toxic, *unlabelled]).astype(np.int64), return_inverse=True)
     w, bias = np.zeros(len(used)), 0.0
     first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):
-        z = bias + np.bincount(rows, w[columns], n + m)
-        score = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
-        loss_if_clean = np.logaddexp(0, z)
-        clean = loss_if_clean[n:].mean() - prior * loss_if_clean[:n].mean()
-        as_clean = np.concatenate([-prior * score[:n] / n, score[n:] / m])
-        as_toxic = np.concatenate([prior * (score[:n] - 1) / n, np.zeros(m)])
-        slope = as_toxic + as_clean if clean >= 0 else -as_clean
+        _, slope = risk(bias + np.bincount(rows, w[columns], n + m), n, prior)
         gradient = np.append(np.bincount(columns, slope[rows], len(used)) + 1e-4 * w, slope.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
@@ -92,8 +105,12 @@ def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 
     own = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
     toxic = own.join(F.broadcast(toxic_ids), "doc_id", "left_semi")
-    found = [x.select(hashed("text").alias("f")).toPandas()["f"].to_list() for x in (toxic, about(own, UNLABELLED, "doc_id"))]
-    return train(*found, prior or 0.0)
+    parts = [x.select(F.lit(t).alias("toxic"), hashed("text").alias("features")) for t, x in ((True, toxic), (False, about(own, UNLABELLED, "doc_id")))]
+    texts = checkpointed(parts[0].unionByName(parts[1]).withColumn("row", F.monotonically_increasing_id()))
+    found = texts.select("row", F.explode("features").alias("feature")).join(clear_features(texts), "feature")
+    found = texts.select("row", "toxic").join(found.groupBy("row").agg(F.collect_list("feature").alias("f")), "row", "left")
+    found = found.select("toxic", F.coalesce("f", F.array().cast("array<int>")).alias("f")).toPandas()
+    return train(*(found["f"][found["toxic"] == t].to_list() for t in (True, False)), prior or 0.0)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

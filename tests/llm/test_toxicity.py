@@ -1,6 +1,9 @@
 import random
 import zlib
 
+import numpy as np
+import pytest
+
 from postlens.llm import toxicity as m
 
 
@@ -27,3 +30,35 @@ def test_held_out_texts_are_told_apart(spark):
     assert got[5000].score == got[5001].score < 0.5
     assert m.toxicity_scores(frame.limit(0), marks.limit(0)).count() == 0
     assert {r.predicted for r in m.toxicity_scores(frame, marks.where("toxic = 0")).collect()} == {0}
+
+
+@pytest.mark.parametrize("shift, negative", [(0.0, False), (-4.0, True)])
+def test_risk_and_its_slope_follow_the_definition(shift, negative):
+    """With the logits of unlabelled texts far down, the clean part turns
+    negative, and steps go the other way on it."""
+    rng, n, prior = np.random.default_rng(2), 5, 0.4
+    z = rng.normal(size=14) + np.where(np.arange(14) < n, 0.5, shift)
+
+    def parts(z):
+        toxic = sum(np.log(1 + np.exp(-x)) for x in z[:n]) / n
+        clean = sum(np.log(1 + np.exp(x)) for x in z[n:]) / (14 - n) - prior * sum(np.log(1 + np.exp(x)) for x in z[:n]) / n
+        return prior * toxic, clean
+
+    value, slope = m.risk(z, n, prior)
+    toxic, clean = parts(z)
+    assert (clean < 0) == negative and value == pytest.approx(toxic + max(clean, 0))
+    for i in range(14):
+        step = np.eye(14)[i] * 1e-6
+        up, down = parts(z + step), parts(z - step)
+        wanted = (down[1] - up[1] if negative else sum(up) - sum(down)) / 2e-6
+        assert slope[i] == pytest.approx(wanted, abs=1e-6)
+
+
+def test_features_are_chosen_by_their_rates(spark):
+    rng = np.random.default_rng(3)
+    texts = [(i < 200, [f for f in range(30) if rng.random() < (0.1 + 0.03 * f if i < 200 else 0.5)]) for i in range(700)]
+    own, other = (np.array([sum(f in x for t, x in texts if t == side) for f in range(30)]) for side in (True, False))
+    rate = (own + other) / 700
+    clear = np.abs(own / 200 - other / 500) > m.CLEAR * np.sqrt(rate * (1 - rate) * (1 / 200 + 1 / 500))
+    got = m.clear_features(spark.createDataFrame(texts, "toxic boolean, features array<int>"))
+    assert sorted(r.feature for r in got.collect()) == np.flatnonzero(clear).tolist() and 0 < clear.sum() < 30
