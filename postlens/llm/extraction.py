@@ -7,10 +7,11 @@ for one or the other, with weights learned from labelled pages.  Messages
 passed from the leaves up and from the root down give each run of text the
 exact probability that it is content.
 
-Labelled pages are made from at most PAGES of the given ones: there, article
-elements are content and the rest is not.  So that the model also knows other
-layouts, copies of them get their article under other elements and names, and
-blocks of side matter inside and around it.
+Labelled pages are made from at most PAGES of the given ones, of up to
+PAGE_SIZE characters, and from a few plain ones that are always there: in
+them, article elements are content and the rest is not.  So that the model
+also knows other layouts, copies of them get their article under other
+elements and names, and blocks of side matter inside and around it.
 
 Defined cases: a null or empty page gives an empty text; pages cut off in the
 middle are read as far as they go.
@@ -29,10 +30,12 @@ from pyspark.sql import functions as F
 
 from postlens.llm.sampling import about
 
-PAGES = 300
+PAGES, PAGE_SIZE = 300, 200_000
+MARK = "own-label"  # attribute that labels an element of a training page
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
+IN_HEAD = set("title meta link base script style noscript template".split())
 HIDDEN = set("head title script style noscript template svg select option textarea button iframe object".split())
 CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 ELEMENTS = ("article main section div p h li table blockquote pre figure nav header footer aside form menu body html").split()
@@ -45,10 +48,12 @@ TEXT = re.compile(r"[^\W_]+")
 
 
 class Page(HTMLParser):
-    """Nodes of a page in order: parent, features, label, and text of leaves."""
+    """Nodes of a page in order: parent, features, label, and text of leaves.
+    Only a training page is ``marked``; elsewhere the attribute means nothing."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, marked: bool = False):
         super().__init__(convert_charrefs=True)
+        self.marked = marked
         self.parents, self.features, self.labels, self.texts = [-1], [[NAMES["root"]]], [0], [None]
         self.open: list[tuple[str, int]] = [("", 0)]  # element and the node it belongs to
         self.run: list[str] = []
@@ -86,7 +91,14 @@ class Page(HTMLParser):
                 break
         return 0
 
+    def end_head(self) -> None:
+        """The end tag may be missing: whatever does not belong there ends it."""
+        if self.open[-1][0] == "head":
+            self.pop_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.run.append(" ")
         if tag in INLINE or tag in VOID:
@@ -102,7 +114,9 @@ class Page(HTMLParser):
         kind = "h" if re.fullmatch("h[1-6]", tag) else tag
         features = [NAMES[kind]] if kind in ELEMENTS else []
         features += [NAMES["side"]] * bool(words & set(SIDE_NAMES)) + [NAMES["main_name"]] * bool(words & set(MAIN_NAMES))
-        label = int(own["data-label"] or 0) if "data-label" in own else int(tag == "article" or self.labels[self.open[-1][1]])
+        label = int(tag == "article" or self.labels[self.open[-1][1]])
+        if self.marked and MARK in own:
+            label = int(own[MARK])
         self.open.append((tag, self.add(features, label)))
         self.hidden += tag in HIDDEN
 
@@ -111,6 +125,8 @@ class Page(HTMLParser):
             self.pop_to(depth)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.run.append(data)
             if any(tag == "a" for tag, _ in self.open[-3:]):
@@ -152,9 +168,28 @@ class Forest:
         return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -700, 700))), edges
 
 
+def plain_pages(rng: random.Random, count: int = 40) -> list[str]:
+    """Made-up pages with an article between a menu and a footer."""
+
+    def words(n: int) -> str:
+        return " ".join(["words"] * n)
+
+    out = []
+    for _ in range(count):
+        article = "".join(f"<p>{words(rng.choice([4, 15, 60, 120]))}</p>" for _ in range(rng.randint(2, 8)))
+        menu = "".join(f"<li><a href='/'>{words(rng.randint(1, 3))}</a></li>" for _ in range(rng.randint(2, 9)))
+        out.append(
+            f"<html><head><title>{words(4)}</title></head><body><header>{words(3)}</header><nav><ul>{menu}</ul></nav>"
+            f"<article><h1>{words(6)}</h1>{article}</article><footer><p>{words(9)}</p></footer></body></html>"
+        )
+    return out
+
+
 def labelled_pages(pages: list[str], seed: int = 5) -> list[str]:
-    """The pages, and copies of them in made-up layouts."""
-    rng, out = random.Random(seed), list(pages)
+    """The pages and plain ones, and copies of them in made-up layouts."""
+    rng = random.Random(seed)
+    pages = pages + plain_pages(rng)
+    out = list(pages)
     holders = ["<div class='{0}'>", "<main>", "<section id='{0}'>", "<div id='{0}'>", "<article>", "<div role='main'>"]
     sides = ["<aside>{}</aside>", "<form><p>{}</form>", "<header>{}</header>", "<footer>{}</footer>", "<nav><ul><li>{}</ul></nav>"]
     for page in pages * 2:
@@ -165,25 +200,23 @@ def labelled_pages(pages: list[str], seed: int = 5) -> list[str]:
         def side() -> str:
             text = "<p>" + " ".join(rng.sample(TEXT.findall(page)[:300] or ["x"], 1) * rng.choice([2, 8, 40]))
             block = rng.choice(sides + ["<div class='" + rng.choice(SIDE_NAMES) + "'>{}</div>"] * 6).format(text)
-            return block.replace(">", " data-label=0>", 1)
+            return block.replace(">", f" {MARK}=0>", 1)
 
         holder = rng.choice(holders).format(rng.choice(MAIN_NAMES))
         close = "</" + re.match(r"<(\w+)", holder)[1] + ">"
         parts = re.split(r"(?=<p\b|<h\d)", found[1])
         text = "".join(rng.sample(parts, rng.randint(1, len(parts))))
         inner = rng.choice([text, text + side(), side() + text])
-        body = holder.replace(">", " data-label=1>", 1) + inner + close
+        body = holder.replace(">", f" {MARK}=1>", 1) + inner + close
         out.append(f"<html><body>{side()}{side()}{body}{side()}</body></html>")
     return out
 
 
 def train(pages: list[str], steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and parent-child weights of highest likelihood."""
-    parsed = [Page(p) for p in labelled_pages(pages)]
+    parsed = [Page(p, marked=True) for p in labelled_pages(pages)]
     size = len(NAMES)
     values, first, second = np.zeros(size + 4), np.zeros(size + 4), np.zeros(size + 4)
-    if not parsed:
-        return values[:size], values[size:].reshape(2, 2)
     forest = Forest(parsed)
     labels = np.array([x for p in parsed for x in p.labels])
     child = forest.parents >= 0
@@ -211,7 +244,7 @@ def main_texts(pages: list[str | None], model: tuple[np.ndarray, np.ndarray]) ->
 
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every row of ``pages``."""
-    usable = pages.where(F.col("html").contains("<article"))
+    usable = pages.where(F.col("html").contains("<article") & (F.length("html") <= PAGE_SIZE))
     model = train(about(usable, PAGES, "page_id").select("html").toPandas()["html"].to_list())
 
     def text_of(html: Column) -> Column:

@@ -40,3 +40,25 @@ def test_articles_are_extracted_whole(spark):
     assert got[202].text == "Head 1\na <b> c d & é\n" + ("long " * 30000).strip()
     assert got[203].text == ("Real text. " * 9).strip() + "\nShort."
     assert m.extract(pages.limit(0)).count() == 0
+
+
+def test_valid_pages_without_what_the_training_pages_have(spark):
+    """Made-up pages: attributes of responsive tables, no end of the head, and
+    no article element in the whole table."""
+    long = "Plain words about a subject, enough of them to fill a paragraph of some length. " * 3
+    menu = "<nav><ul><li><a href='/'>Home</a><li><a href='/x'>More</a></ul></nav>"
+    table = "<table><tr><td data-label='Name'>Ada<td data-label=''>Lovelace<td own-label='x'>1815</table>"
+    pages = [
+        f"<html><head><title>T</title></head><body>{menu}<main><h1>Head</h1><p>{long}</p>{table}</main></body></html>",
+        f"<html><head><title>T</title><meta charset=utf-8><body>{menu}<main><h1>Head</h1><p>{long}</p></main>",
+        f"<title>T</title>{menu}<div class='content'><p>{long}</p><p>{long}</p></div>",
+        f"<head><script>x</script>Bare words. <div class='content'><p>{long}</p></div>",
+    ]
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("url", m.F.lit("u"))
+    got = {r.page_id: r.text for r in m.extract(frame).collect()}
+    body = " ".join(long.split())
+    assert got[0].startswith(f"Head\n{body}") and "Lovelace" in got[0]
+    assert got[1] == f"Head\n{body}"
+    assert got[2] == f"{body}\n{body}"
+    assert body in got[3]
+    assert not any("Home" in t for t in got.values())
