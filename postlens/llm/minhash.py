@@ -41,6 +41,8 @@ BANDS, ROWS = 24, 5  # texts with similarity 0.8 share a band with probability 0
 THRESHOLD = 0.8
 FINE = 960  # registers that decide between texts still in different groups
 BLOCK = 1024
+ROUNDS = ((2, False), (8, True), (BANDS, True))  # bands, and whether the parts of a bucket meet
+MEMBERS = 8  # about as many of each known group take part in a round
 WORDS_AT_ONCE = 1 << 16
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd constants of a common 64-bit mixing function
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -175,11 +177,11 @@ def pairs_across(marks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.
     return np.repeat(np.arange(len(marks)), list(map(len, found))), np.concatenate(found)
 
 
-def candidates(entries: DataFrame, marks: DataFrame, choose: Callable) -> DataFrame:
+def candidates(entries: DataFrame, marks: DataFrame, choose: Callable, across: bool = True) -> DataFrame:
     """Pairs (a, b) that ``choose`` finds among the ids of each bucket.
 
-    A bucket is dealt into parts of about BLOCK ids, and every two parts meet
-    in one block.
+    A bucket is dealt into parts of about BLOCK ids.  Each part is a block, or
+    if parts meet (``across``), every two of them are.
     """
 
     @F.pandas_udf("a array<long>, b array<long>")
@@ -193,7 +195,8 @@ def candidates(entries: DataFrame, marks: DataFrame, choose: Callable) -> DataFr
     parts = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("id"), parts)
     others = F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: (x != own) | (parts == 1))
-    block = F.explode(F.transform(others, lambda x: F.struct(F.least(x, own).alias("x"), F.greatest(x, own).alias("y"))))
+    met = F.transform(others, lambda x: F.struct(F.least(x, own).alias("x"), F.greatest(x, own).alias("y")))
+    block = F.explode(met if across else F.array(F.struct(own.alias("x"), own.alias("y"))))
     blocks = (
         entries.select("bucket", "id", "group", block.alias("block"))
         .join(marks, "id")
@@ -219,23 +222,37 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """``entries`` (bucket, id, size) with the groups that ``links`` make, for
-    the buckets that still hold more than one group."""
+    """``entries`` (band, bucket, id, size) with the groups that ``links`` make,
+    for the buckets that still hold more than one group."""
     groups = connected_components(links).withColumnRenamed("node", "id")
-    state = entries.join(groups, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("group"))
+    state = entries.join(groups, "id", "left").select(*entries.columns, F.coalesce("component", "id").alias("group"))
     split = state.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     return state.join(split.where("low < high").select("bucket"), "bucket")
 
 
+def some_members(state: DataFrame) -> DataFrame:
+    """The first and about MEMBERS others of each group in each bucket."""
+    groups = state.groupBy("bucket", "group").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    chosen = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / MEMBERS)) == 0
+    kept = state.drop("size").join(groups, ["bucket", "group"]).where((F.col("id") == F.col("first")) | chosen)
+    return kept.join(kept.groupBy("bucket").agg(F.count("*").alias("size")), "bucket")
+
+
 def links_in_buckets(entries: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Enough verified links (a, b) between ids that share a bucket to connect
     all ids that any such link connects."""
-    first = candidates(entries.withColumn("group", F.col("id")), marks, spanning_pairs)
-    links = checkpointed(verified(first, texts))
-    open_entries = checkpointed(unsettled(entries, links))
-    fine = texts.join(open_entries.select("id").distinct(), "id", "left_semi").select("id", fine_marks(F.col("text")).alias("marks"))
-    rest = candidates(open_entries, fine, pairs_across)
-    return links.unionByName(checkpointed(verified(rest.join(first, ["a", "b"], "left_anti"), texts)))
+    tried = links = None
+    state = entries.withColumn("group", F.col("id"))
+    for bands, across in ROUNDS:
+        seen = state.where(F.col("band") < bands)
+        found = candidates(seen if tried is None else some_members(seen), marks, spanning_pairs, across)
+        found = checkpointed(found if tried is None else found.join(tried, ["a", "b"], "left_anti"))
+        new = checkpointed(verified(found, texts))
+        tried, links = (found, new) if tried is None else (tried.unionByName(found), links.unionByName(new))
+        state = checkpointed(unsettled(entries, links))
+    fine = texts.join(state.select("id").distinct(), "id", "left_semi").select("id", fine_marks(F.col("text")).alias("marks"))
+    rest = candidates(state, fine, pairs_across)
+    return links.unionByName(checkpointed(verified(rest.join(tried, ["a", "b"], "left_anti"), texts)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -254,7 +271,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = checkpointed(worded.join(copies, "same").select("doc_id", "id", "n_copies", "bands", "marks"))
 
     distinct = members.where(F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
-    entries = distinct.select(F.explode("bands").alias("bucket"), "id")
+    entries = distinct.select(F.posexplode("bands").alias("band", "bucket"), "id")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     entries = checkpointed(entries.join(shared, "bucket"))
     marks = distinct.select("id", "marks")
