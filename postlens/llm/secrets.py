@@ -11,7 +11,8 @@ own: words of MIN_CHARS or more characters with a digit or with a capital after
 a small letter, and words of HINTED_CHARS or more at or after a hint such as
 ``pwd``.  All other words are outside.
 
-It is trained on at most WORDS such words, tagged by the fixed patterns, and
+It is trained on at most WORDS such words, chosen by a hash and tagged by the
+fixed patterns, and
 on made-up credentials of other forms in the same surroundings.  Words that no
 pattern knows but that mix letters and digits at length are left out of it.
 
@@ -24,6 +25,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -45,6 +48,7 @@ PIECE = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 HINT = re.compile(r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|login")
 UNCLEAR = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{14}")  # may be a secret that no pattern knows
 LED = re.compile(rf"(?:{HINT.pattern[4:]})[^\s:=]*\s*[:=]\s*[\"']?$|bearer\s+$", re.I)  # what follows is a value
+WORD_END = re.compile(r"(?=\s)|\Z")
 NEXT_WORD = re.compile(r"\s+(?:[:=]\s+)?(\S+)")
 CASE_TURN = re.compile("[a-z](?=[A-Z])")
 CAPITALS = re.compile("[A-Z]{2}")  # rare in names such as firstItemOfList
@@ -98,12 +102,14 @@ def looks_like_code(text: str) -> bool:
 def words_of(text: str) -> list[tuple[int, str, str, str]]:
     """Start, word and the characters around it of each word that can hold a secret."""
     found = {m.start(): m[0] for m in CANDIDATE.finditer(text)}
+    end = 0
     for hint in HINT.finditer(text):
-        start, end = hint.span()
-        while start and not text[start - 1].isspace():
+        if hint.start() < end:
+            continue  # in the same word as the last one
+        start, last_end = hint.start(), end
+        while start > last_end and not text[start - 1].isspace():
             start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
+        end = WORD_END.search(text, hint.end()).start()
         word, after = text[start:end], NEXT_WORD.match(text, end)
         if re.search(rf"[:=]\S{{{HINTED_CHARS}}}", word):
             found[start] = word
@@ -243,7 +249,8 @@ def all_spans(text: str, tagger: Tagger) -> list[tuple[int, int, int]]:
             else:
                 open_span[1] = at + len(piece)
             at += len(piece)
-    new = [(a, 3, b) for a, b in added if b - a >= HINTED_CHARS and not any(start <= a and b <= end for start, _, end in base)]
+    starts, ends = [start for start, _, _ in base], [0, *accumulate((end for _, _, end in base), max)]
+    new = [(a, 3, b) for a, b in added if b - a >= HINTED_CHARS and b > ends[bisect_right(starts, a)]]
     return sorted(base + new)
 
 
@@ -266,8 +273,9 @@ def learn(docs: DataFrame) -> Tagger:
             ])
         return pd.Series(out)
 
-    some = about(docs, 4 * WORDS, "doc_id").select(F.explode(candidates(F.coalesce("text", F.lit("")))).alias("w"))
-    rows = some.select("w.*").limit(WORDS).collect()
+    words = F.posexplode(candidates(F.coalesce("text", F.lit("")))).alias("place", "w")
+    some = about(docs, 4 * WORDS, "doc_id").select("doc_id", words)
+    rows = some.orderBy(F.xxhash64("doc_id", "place")).limit(WORDS).select("w.*").collect()
     return Tagger(training_chains([(r.word, r.before, r.after, r.code, [tuple(s) for s in r.spans]) for r in rows]))
 
 
