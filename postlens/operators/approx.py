@@ -4,17 +4,15 @@
   each returned score is a value present in the data whose rank is within
   ``1 / accuracy`` of the exact rank.
 * Distinct words use HyperLogLog++ (``approx_count_distinct``).
-* Frequent words use a Misra-Gries summary per task: each task keeps at most
-  ``capacity`` counters, so only ``capacity`` rows per task are shuffled
-  whatever the vocabulary.  Every kept count is an underestimate by at most
-  T / (capacity + 1) in total over all tasks, T being the number of words.
+* Frequent words use ``approx_top_k``: each task keeps about ``capacity``
+  counters, whatever the vocabulary, and passes on only those.  A count is off
+  by at most 5 T / capacity, T being the number of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,28 +40,12 @@ def approx_distinct_words(words: DataFrame, rsd: float = 0.01) -> DataFrame:
     return words.agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = counts.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-        if len(counts) > capacity:
-            # Subtract the (capacity + 1)-th largest count from every counter
-            # and drop the ones that reach zero; the mergeable summary step.
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    yield pd.DataFrame({"word": counts.index.astype(str), "n": counts.values.astype("int64")})
+def frequent_words(words: DataFrame, k: int, capacity: int = 10_000) -> DataFrame:
+    """word, n: about the ``k`` most frequent words with their approximate counts."""
+    found = words.agg(F.expr(f"approx_top_k(word, {k}, {capacity})").alias("found"))
+    return found.select(F.inline("found")).select(F.col("item").alias("word"), F.col("count").alias("n"))
 
 
-def frequent_words(words: DataFrame, capacity: int = 2000) -> DataFrame:
-    """word, n: Misra-Gries counts merged over all tasks (underestimates)."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _misra_gries(batches, capacity)
-
-    partial = words.select("word").mapInPandas(summarise, "word string, n bigint")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def approx_top_words(words: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
+def approx_top_words(words: DataFrame, k: int = 10, capacity: int = 10_000) -> DataFrame:
     """rank, word, n: the k most frequent words from one pass of summaries."""
-    return top_words(frequent_words(words, capacity), k, drop_empty=False)
+    return top_words(frequent_words(words, k, capacity), k, drop_empty=False)

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postlens.functions.dates import parse_created_at
+from postlens.functions.dates import parse_created_at, with_created_at
+from postlens.operators import search
 from postlens.operators.ordering import positions
 from postlens.operators.prepare import question_tags
 from postlens.session import checkpointed
+from postlens.sources.exports import is_missing
 
 # Parts that the answers of one question are dealt out to.
 ANSWER_PARTS = 16
@@ -25,21 +27,27 @@ DAMPING = 0.85
 STEPS_PER_CHECK = 5
 
 
-def tag_experts(answers: DataFrame, post_tags: DataFrame, k: int = 10) -> DataFrame:
-    """tag, rank, owner_user_id, total_score, answers: per tag, the ``k`` authors
-    whose prepared answers score highest in total, ties by larger author id.
-
-    The ranking keeps at most ``k`` authors of a tag per task before it shuffles.
-    """
+def author_tag_totals(answers: DataFrame, post_tags: DataFrame) -> DataFrame:
+    """tag, owner_user_id, total_score, answers: what the prepared answers of each
+    author scored under each tag."""
     once = answers.select("id", "parent_id", "owner_user_id", "score").dropDuplicates(["id"])
     per_question = once.groupBy("parent_id", "owner_user_id").agg(
         F.sum(F.col("score").cast("bigint")).alias("total_score"), F.count("*").alias("answers")
     )
-    totals = (
+    return (
         per_question.join(question_tags(post_tags).withColumnRenamed("id", "parent_id"), "parent_id")
         .groupBy("tag", "owner_user_id")
         .agg(F.sum("total_score").alias("total_score"), F.sum("answers").alias("answers"))
     )
+
+
+def tag_experts(answers: DataFrame, post_tags: DataFrame, k: int = 10) -> DataFrame:
+    """tag, rank, owner_user_id, total_score, answers: per tag, the ``k`` authors
+    whose prepared answers score highest in total, ties by larger author id.
+
+    The ranking keeps at most ``k`` authors of a tag per task before it shuffles.
+    """
+    totals = author_tag_totals(answers, post_tags)
     best = Window.partitionBy("tag").orderBy(F.desc("total_score"), F.desc("owner_user_id"))
     ranked = totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("tag", "rank", "owner_user_id", "total_score", "answers")
@@ -182,3 +190,69 @@ def author_expertise(
         scores = after
     total = scores.select(F.sum("score")).scalar()
     return scores.select(F.col("author").alias("owner_user_id"), (F.col("score") / total).alias("score"))
+
+
+def suggest_answerers(
+    question_posts: DataFrame, answer_posts: DataFrame, answers: DataFrame, post_tags: DataFrame, k: int = 5
+) -> DataFrame:
+    """id, rank, owner_user_id, score: for each open question without an answer,
+    the ``k`` authors with the largest shares of the answer scores under its tags.
+
+    ``answers`` are prepared ones, from which the shares come.  Questions with
+    the same tags have the same candidates, so each set of tags is looked up
+    once, in an index of authors by tag that skips those who can't be among the
+    best; then everyone's own questions are taken out.
+    """
+    totals = author_tag_totals(answers, post_tags).where(F.col("total_score") > 0)
+    shares = totals.select(
+        F.col("owner_user_id").alias("id"),
+        F.col("tag").alias("term"),
+        (F.col("total_score") / F.sum("total_score").over(Window.partitionBy("tag"))).alias("weight"),
+    )
+    shares = checkpointed(shares)
+    strengths = shares.groupBy("id").agg(F.sum("weight").alias("strength"))
+    size = strengths.agg(F.count("*").alias("n"), search.lot_borders(F.col("strength")).alias("borders")).first()
+
+    waiting = question_posts.where(is_missing("closed_date")).select("id", F.col("owner_user_id").alias("asker"))
+    waiting = waiting.dropDuplicates(["id"]).join(answer_posts.select(F.col("parent_id").alias("id")), "id", "left_anti")
+    tags = question_tags(post_tags).groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("query"))
+    waiting = checkpointed(waiting.join(tags, "id"))
+    if not size.n:
+        return waiting.selectExpr("id", "1 AS rank", "asker AS owner_user_id", "0D AS score").limit(0)
+    lots = strengths.select("id", search.lot(F.col("strength"), size.borders).alias("lot"))
+    index = search.build_index(shares.join(lots, "id"), size.n, k + 1)
+    sets = waiting.select("query").distinct().select("query", F.lit(None).cast("bigint").alias("excluded"), F.explode("query").alias("term"))
+    best = search.best_documents(sets.withColumn("weight", F.lit(1.0)), index, 12, F.desc("id"))
+
+    best = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("best"))
+    others = F.filter("best", lambda x: ~x.id.eqNullSafe(F.col("asker")))
+    found = waiting.join(best, "query").select("id", F.posexplode(F.slice(others, 1, k)).alias("place", "author"))
+    return found.select("id", (F.col("place") + 1).alias("rank"), F.col("author.id").alias("owner_user_id"), "author.score")
+
+
+def newcomer_retention(question_posts: DataFrame, answer_posts: DataFrame) -> DataFrame:
+    """year, answered, newcomers, returned: authors whose first dated post is a
+    question, by its year and whether somebody else answered it, and how many of
+    them posted anything else.
+
+    Each author and each question is one row before the two are joined, however
+    many posts or answers it has."""
+    parts = [
+        posts.select("id", "owner_user_id", "creation_date", F.lit(kind).alias("question"))
+        for posts, kind in ((question_posts, True), (answer_posts, False))
+    ]
+    posts = with_created_at(parts[0].unionByName(parts[1]).where("owner_user_id IS NOT NULL"))
+    posts = posts.where("created_at IS NOT NULL").dropDuplicates(["id"])
+    authors = posts.groupBy("owner_user_id").agg(
+        F.min(F.struct("created_at", "id", "question", "year")).alias("first"), (F.count("*") > 1).alias("returned")
+    )
+    newcomers = authors.where("first.question").select("owner_user_id", "returned", "first.id", "first.year")
+    owner = F.col("owner_user_id")
+    answered = answer_posts.groupBy(F.col("parent_id").alias("id")).agg(
+        F.min(owner).alias("low"), F.max(owner).alias("high"), F.bool_or(owner.isNull()).alias("unknown")
+    )
+    by_others = F.col("unknown") | (F.col("low") != owner) | (F.col("high") != owner)
+    found = newcomers.join(answered, "id", "left").withColumn("answered", F.coalesce(by_others, F.lit(False)))
+    return found.groupBy("year", "answered").agg(
+        F.count("*").alias("newcomers"), F.count_if("returned").alias("returned")
+    )

@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,7 +34,7 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 BLOCK = 8  # documents
 LOTS = 32
 FIRST = 8  # blocks
-DECIMALS = 9
+DECIMALS = 9  # that scores are rounded to by default
 SLACK = 1e-9  # bounds are sums of doubles too, in another order
 
 
@@ -49,6 +49,16 @@ class Index:
     k: int
 
 
+def lot(value: Column, borders: list[float]) -> Column:
+    """Which of the LOTS a document belongs to, by LOTS - 1 ascending borders."""
+    return F.size(F.filter(F.lit(borders), lambda border: border < value))
+
+
+def lot_borders(value: Column) -> Column:
+    """Borders between lots of about equal size, for :func:`lot`."""
+    return F.percentile_approx(value, [i / LOTS for i in range(1, LOTS)])
+
+
 def build_index(weights: DataFrame, n_docs: int, k: int) -> Index:
     """Index of (id, lot, term, weight) rows, one for each id and term, with
     weights above 0.  It answers queries for the ``k`` best of about ``n_docs``
@@ -83,33 +93,39 @@ def possible_blocks(queries: DataFrame, index: Index) -> DataFrame:
     return found.agg(bound.alias("bound"), F.first("threshold").alias("threshold")).where("bound >= threshold").drop("threshold")
 
 
-def block_scores(queries: DataFrame, blocks: DataFrame, index: Index) -> DataFrame:
+def block_scores(queries: DataFrame, blocks: DataFrame, index: Index, decimals: int = DECIMALS) -> DataFrame:
     """query, id, score of every document in the given blocks of each query that
     shares a term with it."""
     asked = blocks.select("query", "block").join(queries, "query")
     found = asked.join(index.blocks, ["term", "block"])
-    found = found.select("query", F.col("weight").alias("asked"), F.inline("docs")).where(~F.col("id").eqNullSafe(F.col("query")))
-    return found.groupBy("query", "id").agg(F.round(F.sum(F.col("asked") * F.col("weight")), DECIMALS).alias("score"))
+    found = found.select("query", "excluded", F.col("weight").alias("asked"), F.inline("docs"))
+    found = found.where(~F.col("id").eqNullSafe(F.col("excluded"))).groupBy("query", "id")
+    return found.agg(F.round(F.sum(F.col("asked") * F.col("weight")), decimals).alias("score"))
 
 
-def ranked(scores: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best rows of each query with their rank, ties by id."""
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+def ranked(scores: DataFrame, k: int, tie: Column) -> DataFrame:
+    """The ``k`` best rows of each query with their rank."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"), tie)
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def best_documents(queries: DataFrame, index: Index) -> DataFrame:
-    """query, rank, id, score: the best documents for (query, term, weight) rows,
-    one for each query and term.  A query does not find the document whose id it
-    has itself; one without any of its terms gives no row."""
+def best_documents(queries: DataFrame, index: Index, decimals: int = DECIMALS, tie: Column | None = None) -> DataFrame:
+    """query, rank, id, score: the best documents for (query, excluded, term,
+    weight) rows, one for each query and term.
+
+    ``excluded`` is an id that the query must not find, or null.  Equal scores
+    are ordered by ``tie``, by default the smaller id first.  A query without
+    any term of the index gives no row.
+    """
+    tie = F.asc("id") if tie is None else tie
     order = Window.partitionBy("query").orderBy(F.desc("bound"), "block")
     blocks = checkpointed(possible_blocks(queries, index).withColumn("place", F.row_number().over(order)))
-    first = checkpointed(block_scores(queries, blocks.where(F.col("place") <= FIRST), index))
-    reached = ranked(first, index.k).where(F.col("rank") == index.k).select("query", F.col("score").alias("reached"))
+    first = checkpointed(block_scores(queries, blocks.where(F.col("place") <= FIRST), index, decimals))
+    reached = ranked(first, index.k, tie).where(F.col("rank") == index.k).select("query", F.col("score").alias("reached"))
     others = blocks.where(F.col("place") > FIRST).join(reached, "query", "left")
     others = others.where(F.col("reached").isNull() | (F.col("bound") >= F.col("reached") - SLACK))
-    found = first.unionByName(block_scores(queries, others, index))
-    return ranked(found, index.k).select("query", "rank", "id", "score")
+    found = first.unionByName(block_scores(queries, others, index, decimals))
+    return ranked(found, index.k, tie).select("query", "rank", "id", "score")
 
 
 # ------------------------------------------------------------ questions by words
@@ -129,19 +145,19 @@ def search_questions(searches: DataFrame, questions: DataFrame, k: int = 10) ->
     word is weighs on the side of the searches, so the index holds only what a
     document makes of it."""
     docs = checkpointed(question_words(questions))
-    borders = F.percentile_approx(F.size("words"), [i / LOTS for i in range(1, LOTS)])
-    size = docs.agg(F.count("*").alias("n"), F.avg(F.size("words")).alias("mean"), borders.alias("borders")).first()
+    length = F.size("words")
+    size = docs.agg(F.count("*").alias("n"), F.avg(length).alias("mean"), lot_borders(length).alias("borders")).first()
     if not size.n:
         return docs.sparkSession.createDataFrame([], "search_id bigint, rank int, id bigint, score double")
     counts = docs.select("id", F.size("words").alias("length"), F.explode("words").alias("term"))
     counts = counts.groupBy("id", "term").agg(F.count("*").alias("tf"), F.first("length").alias("length"))
     share = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / size.mean
     weight = (SATURATION + 1) * F.col("tf") / (F.col("tf") + SATURATION * share)
-    longer_than = F.filter(F.lit(size.borders), lambda border: border < F.col("length"))
-    index = build_index(counts.select("id", F.size(longer_than).alias("lot"), "term", weight.alias("weight")), size.n, k)
+    own_lot = lot(F.col("length"), size.borders).alias("lot")
+    index = build_index(counts.select("id", own_lot, "term", weight.alias("weight")), size.n, k)
 
     words = searches.select(F.col("id").alias("query"), F.explode("words").alias("term")).distinct()
     rarity = F.log1p((size.n - F.col("n_docs") + 0.5) / (F.col("n_docs") + 0.5))
-    queries = words.join(index.terms.select("term", "n_docs"), "term").select("query", "term", rarity.alias("weight"))
+    queries = words.join(index.terms.select("term", "n_docs"), "term").select("query", F.col("query").alias("excluded"), "term", rarity.alias("weight"))
     found = best_documents(checkpointed(queries), index)
     return found.select(F.col("query").alias("search_id"), F.col("rank").cast("int").alias("rank"), "id", "score")

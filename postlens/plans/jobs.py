@@ -281,6 +281,18 @@ def author_expertise_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return community.author_expertise(ex.question_posts, ex.answer_posts)
 
 
+def suggest_answerers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five authors for each open question without an answer."""
+    ex = Exports(spark, tables_dir)
+    return community.suggest_answerers(ex.question_posts, ex.answer_posts, prepared_answers(spark, tables_dir), ex.post_tags)
+
+
+def newcomer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people who start with a question come back, by year and answer."""
+    ex = Exports(spark, tables_dir)
+    return community.newcomer_retention(ex.question_posts, ex.answer_posts)
+
+
 # ------------------------------------------------------------ reports
 
 

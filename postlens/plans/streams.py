@@ -22,6 +22,7 @@ from postlens.sources.exports import (
     Exports,
     table_path,
 )
+from postlens.sources.keyed import KeyedTable
 from postlens.streaming import jobs as streaming
 
 
@@ -30,7 +31,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str, str]:
     return base, os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
-def _tag_lists(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+def _tag_lists(spark: SparkSession, tables_dir: str, base: str) -> KeyedTable:
     return streaming.save_tag_lists(
         spark, table_path(tables_dir, POST_TAGS), os.path.join(base, "tag_lists")
     )
@@ -46,7 +47,7 @@ def stream_prepare_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, out, ck = _folders(spark, "stream-prepare-questions")
     tags = _tag_lists(spark, tables_dir, base)
     streaming.run_prepare_questions(spark, table_path(tables_dir, QUESTION_POSTS), tags, out, ck)
-    return spark.read.schema(schemas.QUESTIONS).parquet(out)
+    return streaming.read_prepared_batches(spark, out)
 
 
 def stream_answer_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

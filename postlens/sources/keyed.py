@@ -123,28 +123,43 @@ class KeyedTable:
 
     # -------------------------------------------------------- merging
 
-    def merge(self, rows: DataFrame, stream: str | None = None, batch: int | None = None) -> int | None:
+    def has_merged(self, stream: str, batch: int) -> bool:
+        """Whether this batch of the stream, or a later one, is in the table."""
+        found = self.versions()
+        return bool(found) and batch <= found[max(found)]["batches"].get(stream, -1)
+
+    def merge(
+        self, rows: DataFrame, stream: str | None = None, batch: int | None = None, add: bool = False
+    ) -> int | None:
         """Put ``rows`` in place of those with the same keys, and return the
         number of the version that holds them.  Of several given rows with one
-        key, any one is taken.  ``stream`` and ``batch`` say which batch this is."""
-        rows = checkpointed(rows.select(*self.schema.names).dropDuplicates(self.keys))
+        key, any one is taken.  To ``add`` rows means that all columns but the
+        keys are summed instead.  ``stream`` and ``batch`` say which batch this is."""
+        rows = rows.select(*self.schema.names)
+        rows = checkpointed(self._summed(rows) if add else rows.dropDuplicates(self.keys))
         while True:
             found = self.versions()
             last = max(found, default=None)
             old = found.get(last, {"buckets": self.buckets, "folders": {}, "batches": {}})
-            if stream is not None and batch <= old["batches"].get(stream, -1):
+            if stream is not None and self.has_merged(stream, batch):
                 return last
             batches = old["batches"] | ({stream: batch} if stream is not None else {})
             folder = uuid.uuid4().hex
             touched = self._touched(rows, old["buckets"])
-            self._write(self._merged(self._read(old, touched), rows), old["buckets"], folder)
+            stored = self._read(old, touched)
+            merged = self._summed(stored.unionByName(rows)) if add else self._replaced(stored, rows)
+            self._write(merged, old["buckets"], folder)
             written = [n.split("=")[1] for n in self._names("data", folder) if n.startswith("bucket=")]
             folders = old["folders"] | {b: folder for b in written}
             if self._commit({"after": last, "buckets": old["buckets"], "folders": folders, "batches": batches}):
                 self._expire()
                 return self.latest()
 
-    def _merged(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.schema if f.name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*sums)
+
+    def _replaced(self, old: DataFrame, rows: DataFrame) -> DataFrame:
         same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
         kept = old.alias("old").join(rows.select(*self.keys).alias("new"), same, "left_anti")
         return kept.unionByName(rows)

@@ -1,16 +1,19 @@
 """Structured Streaming versions of the preparation and the running analyses.
 
 Each job reads export files as they arrive in a folder, applies the same
-DataFrame operators as the batch jobs, and keeps its progress (and any
-aggregation state) in a checkpoint folder, so a stopped job restarts where it
-left off: no row is lost and none is counted twice.
-
-* Preparation streams append prepared rows through Spark's file sink, whose
-  commit log makes each micro-batch land exactly once.
-* Running totals keep their state in Spark's state store.  Each micro-batch
-  gives the keys that it changed with their new totals, and those are merged
-  into a table stored by key; a replayed batch is recognised there.
-* The running score summary is a single row, written anew with each batch.
+DataFrame operators as the batch jobs, and keeps its progress in a checkpoint
+folder, so a stopped job restarts where it left off: no row is lost and none is
+counted twice.
+
+* Prepared answers are appended through Spark's file sink, whose commit log
+  makes each micro-batch land exactly once.  Prepared questions go to a folder
+  for each batch, which a replayed batch writes again.
+* Running totals are tables stored by key.  Each batch adds to the totals of
+  its keys, and a replayed batch is recognised there.
+* Questions find their tags in a table stored by id, of which a batch reads only
+  the buckets of its own questions.
+* The running score summary is a single row, kept in Spark's state store and
+  written anew with each batch.
 * The question upsert stream merges each batch into the question store.
 
 ``run_*`` functions process everything available and return; pass
@@ -129,24 +132,16 @@ def read_latest_version(spark: SparkSession, output_path: str, schema) -> DataFr
     return spark.read.schema(schema).parquet(os.path.join(output_path, max(done)))
 
 
-def keyed_result_stream(
-    result: DataFrame,
-    table: KeyedTable,
+def each_batch(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], object],
     checkpoint_path: str,
     continuous: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep a streaming aggregation's result in ``table``: each batch merges the
-    rows of the keys that it changed."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, stream=checkpoint_path, batch=batch_id)
-
-    writer = (
-        result.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(merge)
-    )
+    """Call ``handle`` with each batch and its number; a batch may come again
+    after a restart."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(handle)
     return _finish(_trigger(writer, continuous, interval).start(), continuous)
 
 
@@ -158,20 +153,19 @@ def stream_prepared_answers(raw_answers: DataFrame) -> DataFrame:
     return prepare.prepare_answers(raw_answers)
 
 
-def stream_prepared_questions(raw_questions: DataFrame, tag_lists: DataFrame) -> DataFrame:
-    """Prepared questions from a stream of raw questions and a fixed tag table.
+TAG_LISTS = T.StructType().add("id", "long").add("tags", T.ArrayType(T.StringType()))
 
-    ``tag_lists`` is the output of :func:`postlens.operators.prepare.collect_tags`,
-    saved once before the stream starts so each micro-batch joins a stored
-    table instead of re-aggregating the tags export.
-    """
-    return prepare.prepare_questions(raw_questions, None, tag_lists=tag_lists)
+
+def save_tag_lists(spark: SparkSession, post_tags_path: str, path: str) -> KeyedTable:
+    """The tag list of every question in a table stored by id."""
+    table = KeyedTable(spark, path, TAG_LISTS, ["id"])
+    table.merge(prepare.collect_tags(read_post_tags(spark, post_tags_path)))
+    return table
 
 
-def save_tag_lists(spark: SparkSession, post_tags_path: str, path: str) -> DataFrame:
-    """Aggregate the tags export once into a stored table and read it back."""
-    prepare.collect_tags(read_post_tags(spark, post_tags_path)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def prepared_batch(questions: DataFrame, tag_lists: KeyedTable) -> DataFrame:
+    """Prepared questions of one batch; only their part of the tags is read."""
+    return prepare.prepare_questions(questions, None, tag_lists=tag_lists.read_for(questions))
 
 
 def run_prepare_answers(
@@ -189,15 +183,24 @@ def run_prepare_answers(
 def run_prepare_questions(
     spark: SparkSession,
     questions_path: str,
-    tag_lists: DataFrame,
+    tag_lists: KeyedTable,
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     continuous: bool = False,
 ) -> StreamingQuery:
     raw = read_stream(spark, questions_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
-    rows = stream_prepared_questions(raw, tag_lists)
-    return append_stream(rows, output_path, checkpoint_path, continuous)
+
+    def write(batch: DataFrame, number: int) -> None:
+        path = os.path.join(output_path, f"{_VERSION_PREFIX}{number}")
+        prepared_batch(batch, tag_lists).write.mode("overwrite").parquet(path)
+
+    return each_batch(raw, write, checkpoint_path, continuous)
+
+
+def read_prepared_batches(spark: SparkSession, output_path: str) -> DataFrame:
+    """The questions that :func:`run_prepare_questions` has prepared so far."""
+    return spark.read.schema(schemas.QUESTIONS).parquet(output_path).select(*schemas.QUESTION_COLUMNS)
 
 
 # ------------------------------------------------------------ running results
@@ -244,9 +247,12 @@ def _nonempty(batch: DataFrame) -> DataFrame:
 
 
 def run_answer_word_count(spark, answers_path, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
-    raw = read_stream(spark, answers_path, schemas.RAW_ANSWERS, max_files_per_trigger)
-    counts = terms.answer_word_count(stream_prepared_answers(raw))
-    return keyed_result_stream(counts, word_totals(spark, output_path), checkpoint_path, continuous)
+    raw, table = read_stream(spark, answers_path, schemas.RAW_ANSWERS, max_files_per_trigger), word_totals(spark, output_path)
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.merge(terms.answer_word_count(prepare.prepare_answers(batch)), checkpoint_path, number, add=True)
+
+    return each_batch(raw, add, checkpoint_path, continuous)
 
 
 def run_answer_score_statistics(spark, answers_path, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
@@ -255,24 +261,30 @@ def run_answer_score_statistics(spark, answers_path, output_path, checkpoint_pat
     return versioned_result_stream(stats, output_path, checkpoint_path, _nonempty, continuous)
 
 
-def run_question_body_word_count(spark, questions_path, tag_lists, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
+def run_question_totals(spark, questions_path, tag_lists, table, totals, checkpoint_path, max_files_per_trigger, continuous):
+    """Add the ``totals`` of each batch of prepared questions to ``table``."""
     raw = read_stream(spark, questions_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
-    counts = terms.question_body_word_count(stream_prepared_questions(raw, tag_lists))
-    return keyed_result_stream(counts, word_totals(spark, output_path), checkpoint_path, continuous)
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.merge(totals(prepared_batch(batch, tag_lists)), checkpoint_path, number, add=True)
+
+    return each_batch(raw, add, checkpoint_path, continuous)
+
+
+def run_question_body_word_count(spark, questions_path, tag_lists, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
+    table = word_totals(spark, output_path)
+    return run_question_totals(spark, questions_path, tag_lists, table, terms.question_body_word_count, checkpoint_path, max_files_per_trigger, continuous)
 
 
 def run_user_question_score_sum(spark, questions_path, tag_lists, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
-    raw = read_stream(spark, questions_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
-    totals = scores.user_score_sum(stream_prepared_questions(raw, tag_lists))
-    return keyed_result_stream(totals, author_totals(spark, output_path), checkpoint_path, continuous)
+    table = author_totals(spark, output_path)
+    return run_question_totals(spark, questions_path, tag_lists, table, scores.user_score_sum, checkpoint_path, max_files_per_trigger, continuous)
 
 
 def run_yearly_trend_topics(spark, questions_path, tag_lists, output_path, checkpoint_path, max_files_per_trigger=None, continuous=False):
-    """Per-year tag totals as running state.  No watermark: late rows for old
-    years still count."""
-    raw = read_stream(spark, questions_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
-    totals = scores.yearly_tag_scores(stream_prepared_questions(raw, tag_lists))
-    return keyed_result_stream(totals, yearly_tag_totals(spark, output_path), checkpoint_path, continuous)
+    """Totals of each year and tag; late rows for old years still count."""
+    table = yearly_tag_totals(spark, output_path)
+    return run_question_totals(spark, questions_path, tag_lists, table, scores.yearly_tag_scores, checkpoint_path, max_files_per_trigger, continuous)
 
 
 def run_question_upserts(
@@ -290,8 +302,4 @@ def run_question_upserts(
     """
     updates = read_stream(spark, updates_path, schemas.RAW_QUESTIONS, max_files_per_trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, stream=checkpoint_path, batch=batch_id)
-
-    writer = updates.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
-    return _finish(_trigger(writer, continuous, "1 minute").start(), continuous)
+    return each_batch(updates, lambda batch, number: store.merge(batch, checkpoint_path, number), checkpoint_path, continuous)

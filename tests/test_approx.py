@@ -52,17 +52,17 @@ def test_top_words_within_count_error(spark, data_root, folder):
     _check_top_words(exact, jobs.approx_top_answer_words(spark, d).collect(), total, 0.001 * total)
 
 
-def test_small_summaries_keep_the_misra_gries_bound(spark, sf001):
+def test_small_summaries_keep_their_bound(spark, sf001):
     words = terms.answer_words(jobs.prepared_answers(spark, sf001)).repartition(4)
     exact = {r.word: r.n for r in words.groupBy("word").count().withColumnRenamed("count", "n").collect()}
     total = sum(exact.values())
-    capacity = 50
-    summary = {r.word: r.n for r in approx.frequent_words(words, capacity).collect()}
-    bound = total / (capacity + 1)
+    capacity = 256
+    summary = {r.word: r.n for r in approx.frequent_words(words, 100, capacity).collect()}
+    bound = 5 * total / capacity
     for w, n in summary.items():
-        assert exact[w] - bound <= n <= exact[w]
+        assert abs(exact[w] - n) <= bound
     for w, c in exact.items():
-        if c > bound:
+        if c > min(summary.values()) + bound:
             assert w in summary
 
 

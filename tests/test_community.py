@@ -136,3 +136,49 @@ def test_trend_preview(spark, odd):
     trends = sorted((r.year, r.tag, r.total_score) for r in jobs.yearly_trend_topics(spark, odd).collect())
     got = [tuple(r) for r in jobs.yearly_trend_preview(spark, odd).collect()]
     assert got == [(i, *t) for i, t in enumerate(trends[:10], 1)]
+
+
+def test_suggest_answerers(spark, sf0001):
+    tags, ex = defaultdict(set), Exports(spark, sf0001)
+    for r in ex.post_tags.collect():
+        tags[r.id].add("nan" if r.tag is None or r.tag in NULL_TOKENS else r.tag)
+    totals = defaultdict(Counter)
+    for a in posts_by_id(jobs.prepare_answers(spark, sf0001)).values():
+        for t in tags.get(a.parent_id, ()):
+            totals[t][a.owner_user_id] += a.score
+    answered, want = {a.parent_id for a in ex.answer_posts.collect()}, {}
+    for q in posts_by_id(ex.question_posts).values():
+        if q.id in answered or not (q.closed_date is None or q.closed_date in NULL_TOKENS):
+            continue
+        scores = Counter()
+        for t in tags.get(q.id, ()):
+            positive = {a: s for a, s in totals[t].items() if s > 0}
+            for a, s in positive.items():
+                scores[a] += s / sum(positive.values())
+        scores.pop(q.owner_user_id, None)
+        best = sorted(((round(s, 12), a) for a, s in scores.items()), reverse=True)[:5]
+        want |= {(q.id, i): (a, s) for i, (s, a) in enumerate(best, 1)}
+    got = {(r.id, r["rank"]): (r.owner_user_id, r.score) for r in jobs.suggest_answerers(spark, sf0001).collect()}
+    assert got.keys() == want.keys() and len(got) > 20
+    for key, (author, score) in want.items():
+        assert got[key][0] == author and math.isclose(got[key][1], score, abs_tol=1e-11)
+    none = community.suggest_answerers(ex.question_posts, ex.answer_posts, ex.answer_posts.limit(0), ex.post_tags)
+    assert none.count() == 0
+
+
+def test_newcomer_retention(spark):
+    day = "2015-01-0{}T00:00:00Z".format
+    questions = [
+        (1, 10, day(1)), (1, 10, day(1)), (2, 10, day(2)),  # returned, answered by another
+        (3, 11, day(1)),  # answered only by themselves, which also counts as coming back
+        (4, 12, day(3)),  # first post is an answer
+        (5, 13, "2015-12-31T23:30:00-05:00"),  # answered by an unknown author
+        (6, 14, "NA"), (7, 14, day(5)),  # the undated post does not count
+        (8, None, day(1)),
+    ]
+    answers = [(20, 99, "NA", 1), (21, 11, day(9), 3), (22, 12, day(1), 1), (23, None, None, 5), (24, 12, day(2), None)]
+    q = spark.createDataFrame(questions, "id long, owner_user_id long, creation_date string")
+    a = spark.createDataFrame(answers, "id long, owner_user_id long, creation_date string, parent_id long")
+    got = sorted(map(tuple, community.newcomer_retention(q, a).collect()))
+    assert got == [(2015, False, 2, 1), (2015, True, 2, 1)]
+    assert community.newcomer_retention(q.limit(0), a).count() == 0

@@ -46,6 +46,12 @@ def test_replayed_batches_change_nothing_and_other_merges_survive(spark, table):
     assert content(table) == {"a": 5, "b": 2, "c": 3}
 
 
+def test_added_rows_are_summed_once(spark, table):
+    for batch in (0, 1, 1):
+        table.merge(spark.createDataFrame([("a", 1), ("a", 2), (None, 5), (f"only {batch}", 1)], SCHEMA), "stream", batch, add=True)
+    assert content(table) == {"a": 6, None: 10, "only 0": 1, "only 1": 1}
+
+
 def test_of_two_merges_at_once_none_is_lost(spark, table, monkeypatch):
     table.merge(rows(spark, a=1))
     write, other = KeyedTable._write, KeyedTable(spark, table.root, SCHEMA, ["word"])

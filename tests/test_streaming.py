@@ -91,7 +91,7 @@ def test_running_question_results_survive_restart(spark, odd, scratch):
 
     _two_rounds(spark, raw, scratch, run)
     want = prepare.prepare_questions(raw, tags)
-    assert_same_rows(spark_rows(spark.read.schema(schemas.QUESTIONS).parquet(out["prepared"])), spark_rows(want))
+    assert_same_rows(spark_rows(streaming.read_prepared_batches(spark, out["prepared"])), spark_rows(want))
     words = streaming.word_totals(spark, out["words"]).read()
     assert_same_rows(spark_rows(words), spark_rows(terms.question_body_word_count(want)))
     authors = streaming.author_totals(spark, out["authors"]).read()
