@@ -41,7 +41,7 @@ BANDS, ROWS = 24, 5  # texts with similarity 0.8 share a band with probability 0
 THRESHOLD = 0.8
 FINE = 960  # registers that decide between texts still in different groups
 BLOCK = 1024
-ROUNDS = ((2, False), (8, True), (BANDS, True))  # bands, and whether the parts of a bucket meet
+ROUNDS = ((3, False), (BANDS, True))  # bands, and whether the parts of a bucket meet
 MEMBERS = 8  # about as many of each known group take part in a round
 WORDS_AT_ONCE = 1 << 16
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd constants of a common 64-bit mixing function
