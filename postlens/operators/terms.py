@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postlens.functions.text import words_by_delimiters, words_by_whitespace_run
+from postlens.functions.text import words_by_delimiters, words_by_unicode_whitespace, words_by_whitespace_run
 from postlens.session import checkpointed
 
 # Corpus size the fixed inverse document frequency assumes.
@@ -57,6 +57,12 @@ def answer_word_count(answers: DataFrame) -> DataFrame:
     return word_occurrences(answers, words_by_delimiters("body"))
 
 
+def answer_word_count_by_any_space(answers: DataFrame) -> DataFrame:
+    """As :func:`answer_word_count`, but any Unicode white space ends a word, a
+    no-break space for one.  The two differ on answers that are not cleaned."""
+    return word_occurrences(answers, words_by_unicode_whitespace("body"))
+
+
 def term_frequency(questions: DataFrame) -> DataFrame:
     """id, term, tf: raw count of each body term per question id.
 

@@ -28,7 +28,7 @@ from postlens.operators import prepare, scores, terms
 from postlens.operators.upsert import QuestionStore
 from postlens.plans import suite
 from postlens.session import checkpointed, work_dir
-from postlens.sources.exports import Exports
+from postlens.sources.exports import Tables, exports_of
 from postlens.sources.keyed import KeyedTable
 
 # The value of an entry and the number of occurrences behind it; it exists while there are any.
@@ -182,9 +182,9 @@ def changed_entries(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) ->
     return both.where(~same)
 
 
-def refresh_question_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_question_analyses(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """What the later questions export changes in the analyses of the first one."""
-    ex = Exports(spark, tables_dir)
+    ex = exports_of(spark, tables_dir)
     analyses = QuestionAnalyses(spark, work_dir(spark, "question-analyses"))
     analyses.refresh(ex.question_posts, ex.post_tags)
     return analyses.refresh(ex.question_updates, ex.post_tags)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from postlens.operators import prepare, scores, terms
 from postlens.session import work_dir
 from postlens.sources import files
-from postlens.sources.exports import Exports
+from postlens.sources.exports import Tables, exports_of
 
 # Each analysis takes (prepared questions, prepared answers).
 Analysis = Callable[[DataFrame, DataFrame], DataFrame]
@@ -170,10 +170,10 @@ def run_analysis_suite(
 
 
 def analysis_suite(
-    spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None
+    spark: SparkSession, tables_dir: Tables, names: Sequence[str] | None = None
 ) -> DataFrame:
     """The suite over the export tables in ``tables_dir``, into a fresh folder."""
     chosen = check_names(names)
-    ex = Exports(spark, tables_dir)
+    ex = exports_of(spark, tables_dir)
     out = work_dir(spark, "analysis-suite")
     return run_analysis_suite(spark, ex.question_posts, ex.answer_posts, ex.post_tags, out, chosen)

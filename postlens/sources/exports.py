@@ -150,3 +150,12 @@ class Exports:
     def topic_tags(self) -> DataFrame:
         """Tags of the sister site's questions."""
         return read_post_tags(self.spark, self.path(TOPIC_TAGS))
+
+
+Tables = str | Exports
+
+
+def exports_of(spark: SparkSession, tables: Tables) -> Exports:
+    """The exports of a folder, or ``tables`` itself where a caller has already
+    said how to read them."""
+    return tables if isinstance(tables, Exports) else Exports(spark, tables)
