@@ -45,9 +45,9 @@ def test_the_best_ten_equal_a_full_scan_and_most_blocks_are_skipped(spark, seed,
     asked = spark.createDataFrame(list(searches.items()), "id long, words array<string>")
     visited, original = [], search.block_scores
 
-    def counted(queries, blocks, index):
+    def counted(queries, blocks, *others):
         visited.append(blocks.count())
-        return original(queries, blocks, index)
+        return original(queries, blocks, *others)
 
     monkeypatch.setattr(search, "block_scores", counted)
     assert_same_rows(spark_rows(search.search_questions(asked, texts)), by_full_scan(searches, docs))
