@@ -8,6 +8,7 @@ import random
 import pandas as pd
 import pytest
 
+from postlens.operators import blocked_topk
 from postlens.operators.blocked_topk import top_k_dot_products
 
 
@@ -78,3 +79,14 @@ def test_two_sided_matches_brute_force(spark, block_rows, term_chunk, broadcast_
     want = _brute(left, right, 3, None, False)
     _check(got, want)
     assert all(isinstance(r.other, str) and isinstance(r.key, int) for r in got)
+
+
+@pytest.mark.parametrize("symmetric", [True, False])
+def test_many_parts_meet_without_copies_of_their_vectors(spark, monkeypatch, symmetric):
+    monkeypatch.setattr(blocked_topk, "PART_ENTRIES", 40)
+    left, right = _vectors(4, 50, 15), _vectors(5, 40, 15)
+    frames = [spark.createDataFrame(rows, "key long, term string, weight double") for rows in (left, right)]
+    best = top_k_dot_products(*frames[: 1 if symmetric else 2], k=3, decimals=9, block_rows=4, broadcast_rows=0)
+    _check(best.collect(), _brute(left, left if symmetric else right, 3, None, symmetric))
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "FlatMapGroupsInPandas" not in plan
