@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postlens.functions.dates import parse_created_at, with_created_at
-from postlens.operators import search
+from postlens.operators.blocked_topk import top_k_dot_products
 from postlens.operators.ordering import positions
 from postlens.operators.prepare import question_tags
 from postlens.session import checkpointed
@@ -200,33 +200,29 @@ def suggest_answerers(
 
     ``answers`` are prepared ones, from which the shares come.  Questions with
     the same tags have the same candidates, so each set of tags is looked up
-    once, in an index of authors by tag that skips those who can't be among the
-    best; then everyone's own questions are taken out.
+    once; then everyone's own questions are taken out.
     """
     totals = author_tag_totals(answers, post_tags).where(F.col("total_score") > 0)
-    shares = totals.select(
-        F.col("owner_user_id").alias("id"),
+    totals = checkpointed(totals.select("tag", "owner_user_id", "total_score"))
+    sums = totals.groupBy("tag").agg(F.sum("total_score").alias("all_scores"))
+    shares = totals.join(sums, "tag").select(
+        (-F.col("owner_user_id")).alias("key"),  # of equal scores, the larger id comes first
         F.col("tag").alias("term"),
-        (F.col("total_score") / F.sum("total_score").over(Window.partitionBy("tag"))).alias("weight"),
+        (F.col("total_score") / F.col("all_scores")).alias("weight"),
     )
-    shares = checkpointed(shares)
-    strengths = shares.groupBy("id").agg(F.sum("weight").alias("strength"))
-    size = strengths.agg(F.count("*").alias("n"), search.lot_borders(F.col("strength")).alias("borders")).first()
 
     waiting = question_posts.where(is_missing("closed_date")).select("id", F.col("owner_user_id").alias("asker"))
     waiting = waiting.dropDuplicates(["id"]).join(answer_posts.select(F.col("parent_id").alias("id")), "id", "left_anti")
-    tags = question_tags(post_tags).groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("query"))
+    tags = question_tags(post_tags).groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
     waiting = checkpointed(waiting.join(tags, "id"))
-    if not size.n:
-        return waiting.selectExpr("id", "1 AS rank", "asker AS owner_user_id", "0D AS score").limit(0)
-    lots = strengths.select("id", search.lot(F.col("strength"), size.borders).alias("lot"))
-    index = search.build_index(shares.join(lots, "id"), size.n, k + 1)
-    sets = waiting.select("query").distinct().select("query", F.lit(None).cast("bigint").alias("excluded"), F.explode("query").alias("term"))
-    best = search.best_documents(sets.withColumn("weight", F.lit(1.0)), index, 12, F.desc("id"))
-
-    best = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("best"))
+    sets = checkpointed(waiting.groupBy("tags").agg(F.min("id").alias("key")))
+    queries = sets.select("key", F.explode("tags").alias("term"), F.lit(1.0).alias("weight"))
+    best = top_k_dot_products(queries, shares, k + 1, min_score=0.0, decimals=12)
+
+    author = F.struct("rank", (-F.col("other")).alias("id"), "score")
+    best = best.groupBy("key").agg(F.sort_array(F.collect_list(author)).alias("best")).join(sets, "key")
     others = F.filter("best", lambda x: ~x.id.eqNullSafe(F.col("asker")))
-    found = waiting.join(best, "query").select("id", F.posexplode(F.slice(others, 1, k)).alias("place", "author"))
+    found = waiting.join(best, "tags").select("id", F.posexplode(F.slice(others, 1, k)).alias("place", "author"))
     return found.select("id", (F.col("place") + 1).alias("rank"), F.col("author.id").alias("owner_user_id"), "author.score")
 
 
