@@ -1,134 +1,24 @@
-"""The best documents for many queries at once, from an inverted index that
-lets most of it go unread.
-
-Documents are dealt to blocks of about BLOCK, with others of similar length,
-since words weigh more in short texts.  The index has a row for each term and
-block, with the documents that have the term and the highest weight among them.  The score of a document is the sum, over the query's terms, of
-the query's weight times the document's.
-
-1. A query's k-th best score is at least the k-th highest weight of any one of
-   its terms; that is its first threshold.
-2. Its terms are put in order of the most that they can add.  As long as the
-   sum stays below the threshold, a document with only those terms can't win,
-   so only the blocks of the other terms are looked up (mostly rare ones).
-3. The highest weights of a block bound the scores in it.  The FIRST most
-   promising blocks are scored, which raises the threshold, and then those of
-   the others that can still reach it.
-
-The result is exact, and no step lists all documents of a common word.
+"""The best documents for many queries at once, by weighted words.
+
+The score of a document is the sum, over the query's terms, of the query's
+weight times the document's, so queries and documents are vectors for
+:func:`top_k_dot_products`.  It keeps no list of the documents that could match
+a query: each task holds some of the documents, skips for each query the
+blocks that can't hold a better one than those found, and passes on only the
+best.  The result is exact.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from postlens.operators.blocked_topk import top_k_dot_products
 from postlens.session import checkpointed
 
 # How soon repeats of a word stop counting, and how much a text's length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-BLOCK = 8  # documents
-LOTS = 32
-FIRST = 8  # blocks
-DECIMALS = 9  # that scores are rounded to by default
-SLACK = 1e-9  # bounds are sums of doubles too, in another order
-
-
-@dataclass
-class Index:
-    """blocks: term, block, top and docs (id, weight), for each term and block;
-    terms: term, n_docs, top (its highest weight) and bar (the highest one but
-    ``k``, so at least k other documents reach it; 0 if there are fewer)."""
-
-    blocks: DataFrame
-    terms: DataFrame
-    k: int
-
-
-def lot(value: Column, borders: list[float]) -> Column:
-    """Which of the LOTS a document belongs to, by LOTS - 1 ascending borders."""
-    return F.size(F.filter(F.lit(borders), lambda border: border < value))
-
-
-def lot_borders(value: Column) -> Column:
-    """Borders between lots of about equal size, for :func:`lot`."""
-    return F.percentile_approx(value, [i / LOTS for i in range(1, LOTS)])
-
-
-def build_index(weights: DataFrame, n_docs: int, k: int) -> Index:
-    """Index of (id, lot, term, weight) rows, one for each id and term, with
-    weights above 0.  It answers queries for the ``k`` best of about ``n_docs``
-    documents.  Each of the LOTS lots holds about as many documents; those with
-    similar weights should be in the same one."""
-    within = F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(n_docs / BLOCK / LOTS))))
-    block = (F.col("lot") + LOTS * within).alias("block")
-    docs = F.collect_list(F.struct("id", "weight")).alias("docs")
-    blocks = weights.select("term", block, "id", "weight").groupBy("term", "block").agg(F.max("weight").alias("top"), docs)
-    blocks = checkpointed(blocks)
-    # Each task passes on only the highest weights of a term.
-    best = Window.partitionBy("term").orderBy(F.desc("weight"))
-    heads = blocks.select("term", F.inline("docs")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
-    bar = F.max(F.when(F.col("rank") == k + 1, F.col("weight")).otherwise(0.0)).alias("bar")
-    heads = heads.groupBy("term").agg(F.max("weight").alias("top"), bar)
-    sizes = blocks.groupBy("term").agg(F.sum(F.size("docs")).alias("n_docs"))
-    return Index(blocks, checkpointed(sizes.join(heads, "term")), k)
-
-
-def possible_blocks(queries: DataFrame, index: Index) -> DataFrame:
-    """query, block, bound: the blocks that can hold one of a query's best
-    documents, and the most that a document there can score."""
-    own = Window.partitionBy("query")
-    q = queries.join(index.terms, "term").withColumn("most", F.col("weight") * F.col("top"))
-    q = q.withColumn("threshold", F.max(F.col("weight") * F.col("bar")).over(own) - SLACK)
-    q = q.withColumn("so_far", F.sum("most").over(own.orderBy("most", "term")))
-    small = F.col("so_far") < F.col("threshold")
-    q = q.withColumn("others", F.sum(F.when(small, F.col("most")).otherwise(0.0)).over(own))
-    large = q.where(~small).select("query", "term", "weight", "threshold", "others")
-    found = large.join(index.blocks.select("term", "block", "top"), "term").groupBy("query", "block")
-    bound = F.sum(F.col("weight") * F.col("top")) + F.first("others")
-    return found.agg(bound.alias("bound"), F.first("threshold").alias("threshold")).where("bound >= threshold").drop("threshold")
-
-
-def block_scores(queries: DataFrame, blocks: DataFrame, index: Index, decimals: int = DECIMALS) -> DataFrame:
-    """query, id, score of every document in the given blocks of each query that
-    shares a term with it."""
-    asked = blocks.select("query", "block").join(queries, "query")
-    found = asked.join(index.blocks, ["term", "block"])
-    found = found.select("query", "excluded", F.col("weight").alias("asked"), F.inline("docs"))
-    found = found.where(~F.col("id").eqNullSafe(F.col("excluded"))).groupBy("query", "id")
-    return found.agg(F.round(F.sum(F.col("asked") * F.col("weight")), decimals).alias("score"))
-
-
-def ranked(scores: DataFrame, k: int, tie: Column) -> DataFrame:
-    """The ``k`` best rows of each query with their rank."""
-    order = Window.partitionBy("query").orderBy(F.desc("score"), tie)
-    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-
-def best_documents(queries: DataFrame, index: Index, decimals: int = DECIMALS, tie: Column | None = None) -> DataFrame:
-    """query, rank, id, score: the best documents for (query, excluded, term,
-    weight) rows, one for each query and term.
-
-    ``excluded`` is an id that the query must not find, or null.  Equal scores
-    are ordered by ``tie``, by default the smaller id first.  A query without
-    any term of the index gives no row.
-    """
-    tie = F.asc("id") if tie is None else tie
-    order = Window.partitionBy("query").orderBy(F.desc("bound"), "block")
-    blocks = checkpointed(possible_blocks(queries, index).withColumn("place", F.row_number().over(order)))
-    first = checkpointed(block_scores(queries, blocks.where(F.col("place") <= FIRST), index, decimals))
-    reached = ranked(first, index.k, tie).where(F.col("rank") == index.k).select("query", F.col("score").alias("reached"))
-    others = blocks.where(F.col("place") > FIRST).join(reached, "query", "left")
-    others = others.where(F.col("reached").isNull() | (F.col("bound") >= F.col("reached") - SLACK))
-    found = first.unionByName(block_scores(queries, others, index, decimals))
-    return ranked(found, index.k, tie).select("query", "rank", "id", "score")
-
-
-# ------------------------------------------------------------ questions by words
+DECIMALS = 9  # that scores are rounded to
 
 
 def question_words(questions: DataFrame) -> DataFrame:
@@ -137,27 +27,33 @@ def question_words(questions: DataFrame) -> DataFrame:
     return questions.dropDuplicates(["id"]).select("id", F.filter(text, lambda w: w != "").alias("words"))
 
 
-def search_questions(searches: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
+def search_questions(searches: DataFrame, questions: DataFrame, k: int = 10, **blocking) -> DataFrame:
     """search_id, rank, id, score: the ``k`` prepared questions that match the
     words of each search best by BM25, never the one with the search's own id.
 
     ``searches`` has id and words; of repeated words one counts.  How rare a
-    word is weighs on the side of the searches, so the index holds only what a
-    document makes of it."""
+    word is weighs on the side of the searches, so the documents' vectors hold
+    only what a document makes of it, and only words that are searched for."""
     docs = checkpointed(question_words(questions))
-    length = F.size("words")
-    size = docs.agg(F.count("*").alias("n"), F.avg(length).alias("mean"), lot_borders(length).alias("borders")).first()
+    size = docs.agg(F.count("*").alias("n"), F.avg(F.size("words")).alias("mean")).first()
     if not size.n:
         return docs.sparkSession.createDataFrame([], "search_id bigint, rank int, id bigint, score double")
+    words = checkpointed(searches.select(F.col("id").alias("key"), F.explode("words").alias("term")).distinct())
     counts = docs.select("id", F.size("words").alias("length"), F.explode("words").alias("term"))
-    counts = counts.groupBy("id", "term").agg(F.count("*").alias("tf"), F.first("length").alias("length"))
+    counts = counts.join(words.select("term").distinct(), "term", "left_semi")
+    counts = checkpointed(counts.groupBy("id", "length", "term").agg(F.count("*").alias("tf")))
     share = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / size.mean
     weight = (SATURATION + 1) * F.col("tf") / (F.col("tf") + SATURATION * share)
-    own_lot = lot(F.col("length"), size.borders).alias("lot")
-    index = build_index(counts.select("id", own_lot, "term", weight.alias("weight")), size.n, k)
 
-    words = searches.select(F.col("id").alias("query"), F.explode("words").alias("term")).distinct()
+    n_docs = counts.groupBy("term").agg(F.count("*").alias("n_docs"))
     rarity = F.log1p((size.n - F.col("n_docs") + 0.5) / (F.col("n_docs") + 0.5))
-    queries = words.join(index.terms.select("term", "n_docs"), "term").select("query", F.col("query").alias("excluded"), "term", rarity.alias("weight"))
-    found = best_documents(checkpointed(queries), index)
-    return found.select(F.col("query").alias("search_id"), F.col("rank").cast("int").alias("rank"), "id", "score")
+    best = top_k_dot_products(
+        words.join(n_docs, "term").select("key", "term", rarity.alias("weight")),
+        counts.select(F.col("id").alias("key"), "term", weight.alias("weight")),
+        k,
+        min_score=0.0,
+        decimals=DECIMALS,
+        others_only=True,
+        **blocking,
+    )
+    return best.select(F.col("key").alias("search_id"), "rank", F.col("other").alias("id"), "score")
