@@ -9,8 +9,8 @@ negative, a sign of overfitting, steps go the other way.  The prior is the
 share of toxic texts among labelled ones.
 
 Training uses at most TOXIC and UNLABELLED texts; every text is scored.  Spark
-counts the features of these texts and chooses the clear ones, so only those
-are gathered for each text.
+counts the features of these texts and chooses the clear ones; a mask of the
+hashed features then leaves only those in each text, without a join.
 
 Defined cases: null and empty texts have no features and get the score of the
 bias alone; without toxic texts to learn from, every score is 0.
@@ -106,10 +106,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     own = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
     toxic = own.join(F.broadcast(toxic_ids), "doc_id", "left_semi")
     parts = [x.select(F.lit(t).alias("toxic"), hashed("text").alias("features")) for t, x in ((True, toxic), (False, about(own, UNLABELLED, "doc_id")))]
-    texts = checkpointed(parts[0].unionByName(parts[1]).withColumn("row", F.monotonically_increasing_id()))
-    found = texts.select("row", F.explode("features").alias("feature")).join(clear_features(texts), "feature")
-    found = texts.select("row", "toxic").join(found.groupBy("row").agg(F.collect_list("feature").alias("f")), "row", "left")
-    found = found.select("toxic", F.coalesce("f", F.array().cast("array<int>")).alias("f")).toPandas()
+    texts = checkpointed(parts[0].unionByName(parts[1]))
+    clear = np.zeros(SPACE, bool)
+    clear[clear_features(texts).toPandas()["feature"].to_numpy(np.int64)] = True
+
+    @F.pandas_udf("array<int>")
+    def clear_ones(found: pd.Series) -> pd.Series:
+        return found.map(lambda x: x[clear[x]])
+
+    found = texts.select("toxic", clear_ones("features").alias("f")).toPandas()
     return train(*(found["f"][found["toxic"] == t].to_list() for t in (True, False)), prior or 0.0)
 
 
