@@ -25,6 +25,7 @@ its tags row by row.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,6 +39,7 @@ from postlens.session import checkpointed
 # Entries of the vectors that are not words; cleaned words never hold spaces.
 PRIOR_TERM = " prior"
 LENGTH_TERM = " length"
+PART_QUESTIONS = 5_000
 
 
 @dataclass(frozen=True)
@@ -54,62 +56,57 @@ def _words(questions: DataFrame) -> Column:
     return F.concat(title, body)
 
 
-def question_word_counts(questions: DataFrame) -> DataFrame:
-    """id, word, c: title and body word counts per question id.
+def one_of_each(questions: DataFrame) -> DataFrame:
+    """id, title, body, tags: one stored row per question id, with distinct tags.
 
     Rows that share an id are copies of one question, so each id is counted
-    once.
+    once, with the tags of all its rows.  The rows are stored in partitions of
+    about ``PART_QUESTIONS``, since their words and tags are counted there in
+    memory.
     """
-    docs = questions.select("id", "title", "body").dropDuplicates(["id"])
-    return (
-        docs.select("id", F.explode(_words(docs)).alias("word"))
-        .groupBy("id", "word")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    spark = questions.sparkSession
+    n_parts = max(spark.sparkContext.defaultParallelism, math.ceil(questions.count() / PART_QUESTIONS))
+    text = F.struct("title", "body")
+    tags = F.array_distinct(F.flatten(F.collect_list("tags")))
+    docs = questions.repartition(n_parts, "id").groupBy("id").agg(F.first(text).alias("text"), tags.alias("tags"))
+    return checkpointed(docs.select("id", "text.*", "tags"))
 
 
 def train_tag_model(questions: DataFrame, alpha: float = 1.0) -> TagModel:
     """Fit the model on prepared questions (id, title, body, tags)."""
-    counts = question_word_counts(questions)
-    labels = questions.select("id", F.explode(F.array_distinct("tags")).alias("tag")).distinct()
-    n_docs = questions.select(F.count_distinct("id")).scalar()
+    return _trained(one_of_each(questions), alpha)
+
+
+def _trained(docs: DataFrame, alpha: float = 1.0) -> TagModel:
+    n_docs = docs.count()
+    words = docs.select(_words(docs).alias("words"), "tags")
     # Stored, so that joins on a very common word can be split.
-    vocabulary = checkpointed(counts.select("word").distinct())
-    n_words = vocabulary.select(F.count(F.lit(1))).scalar()
+    vocabulary = checkpointed(words.select(F.explode("words").alias("word")).distinct())
+    n_words = vocabulary.count()
 
-    word_tag = counts.join(labels, "id").groupBy("word", "tag").agg(F.sum("c").alias("n"))
-    tag_docs = labels.groupBy("tag").agg(F.count(F.lit(1)).alias("docs"))
-    tag_words = word_tag.groupBy("tag").agg(F.sum("n").alias("total"))
+    tagged = words.select(F.explode("tags").alias("tag"), "words")
+    word_tag = tagged.select("tag", F.explode("words").alias("term")).groupBy("tag", "term").agg(F.count("*").alias("n"))
+    per_tag = tagged.groupBy("tag").agg(F.count("*").alias("docs"), F.sum(F.size("words")).alias("total"))
     a = F.lit(float(alpha))
-    per_tag = tag_docs.join(tag_words, "tag", "left").fillna(0, ["total"])
-    weights = (
-        word_tag.select("tag", F.col("word").alias("term"), F.log1p(F.col("n") / a).alias("weight"))
-        .unionByName(
-            per_tag.select(
-                "tag", F.lit(PRIOR_TERM).alias("term"), F.ln(F.col("docs") / n_docs).alias("weight")
-            )
-        )
-        .unionByName(
-            per_tag.select(
-                "tag",
-                F.lit(LENGTH_TERM).alias("term"),
-                F.ln(a / (F.col("total") + a * n_words)).alias("weight"),
-            )
-        )
+    prior = F.struct(F.lit(PRIOR_TERM).alias("term"), F.ln(F.col("docs") / n_docs).alias("weight"))
+    length = F.struct(F.lit(LENGTH_TERM).alias("term"), F.ln(a / (F.col("total") + a * n_words)).alias("weight"))
+    weights = word_tag.select("tag", "term", F.log1p(F.col("n") / a).alias("weight")).unionByName(
+        per_tag.select("tag", F.inline(F.array(prior, length)))
     )
     return TagModel(weights, vocabulary)
 
 
-def question_vectors(model: TagModel, questions: DataFrame) -> DataFrame:
-    """key, term, weight: word counts of known words plus the prior and
-    length entries.  Words the model never saw are ignored."""
-    counts = question_word_counts(questions).join(model.vocabulary, "word", "left_semi")
-    ids = questions.select("id").distinct()
-    lengths = counts.groupBy("id").agg(F.sum("c").cast("double").alias("length"))
+def _vectors(model: TagModel, docs: DataFrame) -> DataFrame:
+    """key, term, weight: a row for each known word of a text, plus the prior
+    and length entries.  Words the model never saw are ignored."""
+    one = F.lit(1.0).alias("weight")
+    words = docs.select(F.col("id").alias("key"), F.explode(_words(docs)).alias("word"))
+    known = words.join(model.vocabulary, "word", "left_semi")
+    lengths = known.groupBy("key").agg(F.count("*").cast("double").alias("weight"))
     return (
-        counts.select(F.col("id").alias("key"), F.col("word").alias("term"), F.col("c").cast("double").alias("weight"))
-        .unionByName(ids.select(F.col("id").alias("key"), F.lit(PRIOR_TERM).alias("term"), F.lit(1.0).alias("weight")))
-        .unionByName(lengths.select(F.col("id").alias("key"), F.lit(LENGTH_TERM).alias("term"), F.col("length").alias("weight")))
+        known.select("key", F.col("word").alias("term"), one)
+        .unionByName(docs.select(F.col("id").alias("key"), F.lit(PRIOR_TERM).alias("term"), one))
+        .unionByName(lengths.select("key", F.lit(LENGTH_TERM).alias("term"), "weight"))
     )
 
 
@@ -119,13 +116,17 @@ def suggest_tags(model: TagModel, questions: DataFrame, k: int = 3, **blocking)
     score is the model's log joint probability (higher is better; ties go to
     the smaller tag); carried tells whether the question already has the tag.
     """
+    return _suggested(model, one_of_each(questions), k, **blocking)
+
+
+def _suggested(model: TagModel, docs: DataFrame, k: int, **blocking) -> DataFrame:
     tags = model.weights.select(F.col("tag").alias("key"), "term", "weight")
-    best = top_k_dot_products(question_vectors(model, questions), tags, k=k, **blocking)
-    carried = questions.select("id", F.explode("tags").alias("tag")).distinct().withColumn("carried", F.lit(True))
+    best = top_k_dot_products(_vectors(model, docs), tags, k=k, **blocking)
+    carried = F.coalesce(F.array_contains("tags", F.col("other")), F.lit(False))
     return (
-        best.select(F.col("key").alias("id"), "rank", F.col("other").alias("tag"), "score")
-        .join(carried, ["id", "tag"], "left")
-        .select("id", "rank", "tag", "score", F.coalesce("carried", F.lit(False)).alias("carried"))
+        best.withColumnRenamed("key", "id")
+        .join(docs.select("id", "tags"), "id", "left")
+        .select("id", "rank", F.col("other").alias("tag"), "score", carried.alias("carried"))
     )
 
 
@@ -136,8 +137,6 @@ def suggest_for_training_questions(questions: DataFrame, k: int = 3, folds: int
     model of the others, so no question finds its own tags in the model.
     """
     fold = F.pmod(F.xxhash64("id"), F.lit(folds))
-    parts = []
-    for i in range(folds):
-        model = train_tag_model(questions.where(fold != i))
-        parts.append(suggest_tags(model, questions.where(fold == i), k, **blocking))
+    docs = one_of_each(questions)
+    parts = [_suggested(_trained(docs.where(fold != i)), docs.where(fold == i), k, **blocking) for i in range(folds)]
     return reduce(DataFrame.unionByName, parts)

@@ -100,3 +100,13 @@ def test_suggestions_beat_the_commonest_tags(spark, sf001):
     commonest = max(sum(t in own for own in tags.values()) for t in set().union(*tags.values()))
     assert len(got) == len(tags)
     assert sum(r.carried for r in got) > 1.5 * commonest
+
+
+def test_words_of_tags_are_counted_in_small_partitions_and_moved_once(spark, monkeypatch):
+    monkeypatch.setattr(tagging, "PART_QUESTIONS", 2)
+    rows = [(i // 2, f"word{i // 2}", "common text", [f"tag{i % 7}", "all"]) for i in range(80)]
+    docs = tagging.one_of_each(spark.createDataFrame(rows, SCHEMA))
+    assert docs.count() == 40 and docs.rdd.getNumPartitions() == 40
+    weights = tagging.train_tag_model(spark.createDataFrame(rows, SCHEMA)).weights
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
