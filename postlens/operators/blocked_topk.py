@@ -5,7 +5,8 @@ term would emit one row per pair of keys sharing a term, which is quadratic in
 the number of keys holding a common term: a word found in a third of all
 documents alone would produce a ninth of all pairs.  Instead:
 
-1. Keys are dealt to parts of about ``PART_ENTRIES`` vector rows.  One shuffle
+1. Keys are dealt to parts of about ``PART_ENTRIES`` vector rows, or
+   ``LEFT_ENTRIES`` if they are matched with another table.  One shuffle
    brings the rows of a part together, where they are packed into one row of
    arrays and stored in the checkpoint folder.
 2. Every pair of parts is a task that reads the two stored rows.  So vectors
@@ -42,11 +43,12 @@ from postlens.session import checkpointed
 DEFAULT_BLOCK_ROWS = 2048
 DEFAULT_TERM_CHUNK = 1024
 PART_ENTRIES = 2_000_000
+LEFT_ENTRIES = 250_000  # in a part whose keys are matched with another table
 # A right side of at most this many vector rows (measured, about 20 bytes each)
 # is sent to each executor once instead of being read by each task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DENSE = 400  # a product in a dense matrix is that much cheaper than one by itself
-PRODUCTS = 1 << 22  # of rare terms, at once
+PRODUCTS = 1 << 20  # of rare terms, at once
 SLACK = 1e-9  # bounds are sums of doubles too, in another order
 
 
@@ -196,10 +198,12 @@ def packed(vectors: DataFrame, n_parts: int, block_rows: int) -> DataFrame:
         number[order.to_numpy()] = np.arange(len(order))
         rows, terms = number[keys.indices.to_numpy()], table["term"].to_numpy()
         by_term = np.lexsort((rows, terms, rows // block_rows))
-        arrays = rows.astype(np.int32), terms, table["weight"].to_numpy()
+        rows, terms, weights = rows[by_term], terms[by_term], table["weight"].to_numpy()[by_term]
+        first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])))
+        arrays = rows[first].astype(np.int32), terms[first], np.add.reduceat(weights, first)
         names = keys.dictionary.take(order)
         lists = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)
-        columns = [table["part"][:1].combine_chunks(), lists, *(pa.array([x[by_term].tobytes()], pa.binary()) for x in arrays)]
+        columns = [table["part"][:1].combine_chunks(), lists, *(pa.array([x.tobytes()], pa.binary()) for x in arrays)]
         yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     part = F.pmod(F.xxhash64("key"), F.lit(n_parts)).cast("int").alias("part")
@@ -242,7 +246,7 @@ def top_k_dot_products(
     dot product, ordered by score descending and then by other key.
 
     ``left`` and ``right`` have columns key (a string or whole number), term,
-    weight with one row per (key, term).  Every right key is a candidate for
+    weight; weights of the same (key, term) add up.  Every right key is a candidate for
     every left key, with ``others_only`` except an equal one; a pair
     sharing no term scores 0.  With ``right`` omitted the left vectors are matched with
     each other, a key never with itself, and score(a, b) equals score(b, a)
@@ -259,7 +263,7 @@ def top_k_dot_products(
     # Enough parts for their pairs to keep every core busy.
     right_parts = 1 if small else math.ceil(n_right / PART_ENTRIES)
     want = min_parts or math.ceil(math.sqrt(4 * parallelism) if symmetric else 2 * parallelism / max(1, right_parts))
-    left_parts = max(1, math.ceil(n_left / PART_ENTRIES), min(want, n_left))
+    left_parts = max(1, math.ceil(n_left / (PART_ENTRIES if symmetric else LEFT_ENTRIES)), min(want, n_left))
     a = packed(left, left_parts, block_rows)
     b = a if symmetric else packed(right, max(1, right_parts), block_rows)
 

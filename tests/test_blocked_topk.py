@@ -4,7 +4,9 @@ block and chunk size, with ties, negative weights and keys sharing nothing."""
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -84,9 +86,23 @@ def test_two_sided_matches_brute_force(spark, block_rows, term_chunk, broadcast_
 @pytest.mark.parametrize("symmetric", [True, False])
 def test_many_parts_meet_without_copies_of_their_vectors(spark, monkeypatch, symmetric):
     monkeypatch.setattr(blocked_topk, "PART_ENTRIES", 40)
+    monkeypatch.setattr(blocked_topk, "LEFT_ENTRIES", 40)
     left, right = _vectors(4, 50, 15), _vectors(5, 40, 15)
     frames = [spark.createDataFrame(rows, "key long, term string, weight double") for rows in (left, right)]
     best = top_k_dot_products(*frames[: 1 if symmetric else 2], k=3, decimals=9, block_rows=4, broadcast_rows=0)
     _check(best.collect(), _brute(left, left if symmetric else right, 3, None, symmetric))
     plan = best._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_products_of_rare_terms_need_little_memory():
+    rng = np.random.default_rng(1)
+    n, terms = 2048, np.repeat(np.arange(1000), 100)
+    rows = np.concatenate([rng.choice(n, 100, replace=False) for _ in range(1000)])
+    block = blocked_topk.Block(0, n, rows, terms, np.ones(len(rows)))
+    tracemalloc.start()
+    scores = blocked_topk.dot_products(block, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.sum() == 1000 * 100 * 100
+    assert peak < 200e6
