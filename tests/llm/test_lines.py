@@ -46,6 +46,13 @@ def test_join_finds_every_near_pair(spark, edits):
     assert got == want and len(want) > 50
 
 
+def test_few_small_rows_find_near_lines(spark):
+    frame = spark.createDataFrame([(sentence(1),)], "line string")
+    keys = frame.select(m.probe_keys(frame.line, 2).alias("probed"), m.index_keys(frame.line, 2).alias("indexed")).first()
+    assert len(keys.probed) <= 8 and not set(keys.probed) & set(keys.indexed)
+    assert frame.select(m.letter_counts(frame.line).alias("n")).first().n < 1 << 32
+
+
 def sentence(i, n=90):
     rng = random.Random(i)
     return "".join(rng.choice("abcdefgh ") for _ in range(n))
