@@ -35,7 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             both.join(centre, "node")
             .where(F.col("component") > F.col("node"))
             .select(F.col("component").alias("node"), F.col("centre").alias("component"))
-            .distinct()
         )
         centre = larger.groupBy("node").agg(F.min("component").alias("centre"))
         smaller = larger.join(centre, "node").select(

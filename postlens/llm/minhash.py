@@ -16,8 +16,10 @@ are the connected components of the verified links.  Equal texts are grouped
 first and only one of them is compared.  The first candidates of a block are
 the links of its maximum spanning forest, so a large group of near copies
 costs one comparison for each member.  After that, texts still in different
-groups are compared by longer signatures, which leave few pairs to verify even
-where thousands of texts are nearly similar enough.
+groups meet in blocks together with their longer signatures.  Pairs that agree
+in enough registers are verified right there, so that only links leave a block,
+fewer than it has members, even where thousands of texts are nearly similar
+enough.
 
 Defined cases: texts with fewer than five words have one shingle, the whole
 text; null texts and texts without words belong to no group and are kept.
@@ -26,11 +28,12 @@ text; null texts and texts without words belong to no group and are kept.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
@@ -39,8 +42,9 @@ from postlens.session import checkpointed
 WIDTH = 5
 BANDS, ROWS = 24, 5  # texts with similarity 0.8 share a band with probability 0.9999
 THRESHOLD = 0.8
-FINE = 960  # registers that decide between texts still in different groups
+FINE = 2048  # registers that decide between texts still in different groups, one bit of each
 BLOCK = 1024
+UNIT = 8192  # characters of a text that count as one member where blocks hold texts
 ROUNDS = ((3, False), (BANDS, True))  # bands, and whether the parts of a bucket meet
 MEMBERS = 8  # about as many of each known group take part in a round
 WORDS_AT_ONCE = 1 << 16
@@ -140,18 +144,20 @@ def signed(text: Column) -> Column:
 def fine_marks(text: Column) -> Column:
     @F.pandas_udf("binary")
     def marks(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda x: signature(*shingles(x), FINE).astype(np.uint8).tobytes())
+        return texts.map(lambda x: np.packbits(signature(*shingles(x), FINE) & np.uint64(1)).tobytes())
 
     return marks(text)
 
 
-def least_shared(registers: int) -> float:
+def least_shared(registers: int, by_chance: float = 0.0) -> float:
     """Registers that candidates share: four standard deviations below what
-    texts at the threshold share on average, so 0.00003 of those are missed."""
-    return registers * THRESHOLD - 4 * (registers * THRESHOLD * (1 - THRESHOLD)) ** 0.5
+    texts at the threshold share on average, so 0.00003 of those are missed.
+    Different points look equal with the probability ``by_chance``."""
+    share = THRESHOLD + (1 - THRESHOLD) * by_chance
+    return registers * share - 4 * (registers * share * (1 - share)) ** 0.5
 
 
-def spanning_pairs(marks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_pairs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the pairs in the maximum spanning forest by shared registers."""
     best, nearest = np.zeros(len(marks), np.int64), np.zeros(len(marks), np.int64)
     outside, at, order = np.ones(len(marks), bool), 0, []
@@ -167,28 +173,42 @@ def spanning_pairs(marks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, n
     return ends, nearest[ends]
 
 
-def pairs_across(marks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs in different groups that share enough registers."""
-    found = []
-    for i in range(len(marks)):
-        others = i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i])
-        shared = np.count_nonzero(marks[others] == marks[i], axis=1)
-        found.append(others[shared >= least_shared(marks.shape[1])])
-    return np.repeat(np.arange(len(marks)), list(map(len, found))), np.concatenate(found)
+def links_across(rows: pa.Table) -> pa.Table:
+    """Links (a, b) that connect the groups of a block as all pairs of similar
+    enough texts would.
 
-
-def candidates(entries: DataFrame, marks: DataFrame, choose: Callable, across: bool = True) -> DataFrame:
-    """Pairs (a, b) that ``choose`` finds among the ids of each bucket.
+    Two ids may share several buckets, and are compared in that of their first
+    common band.  Ids of one part are compared where the part is alone.
+    """
+    marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    earlier = np.array(rows["bands"].to_pylist())[:, : rows["band"][0].as_py()]
+    ids, groups, parts = (rows[c].to_numpy().copy() for c in ("id", "group", "part"))
+    texts = rows["text"].to_pylist()
+    alone, most_apart = (parts == parts[0]).all(), FINE - least_shared(FINE, by_chance=0.5)
+    bag = functools.cache(lambda i: shingles(texts[i]))
+    links = []
+    for i in range(len(rows)):
+        others = i + 1 + np.flatnonzero((groups[i + 1 :] != groups[i]) & (alone | (parts[i + 1 :] != parts[i])))
+        others = others[np.bitwise_count(marks[others] ^ marks[i]).sum(axis=1) <= most_apart]
+        for j in others[~(earlier[others] == earlier[i]).any(axis=1)]:
+            if groups[i] != groups[j] and similarity(bag(i), bag(j)) >= THRESHOLD:
+                links.append((ids[i], ids[j]))
+                groups[groups == groups[j]] = groups[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def candidates(entries: DataFrame, marks: DataFrame, across: bool) -> DataFrame:
+    """Pairs (a, b) in the spanning forests of each bucket.
 
     A bucket is dealt into parts of about BLOCK ids.  Each part is a block, or
     if parts meet (``across``), every two of them are.
     """
 
     @F.pandas_udf("a array<long>, b array<long>")
-    def chosen(ids: pd.Series, groups: pd.Series, marks: pd.Series) -> pd.DataFrame:
+    def chosen(ids: pd.Series, marks: pd.Series) -> pd.DataFrame:
         rows = []
-        for i, g, m in zip(ids, groups, marks):
-            x, y = choose(np.frombuffer(b"".join(m), np.uint8).reshape(len(m), -1), g)
+        for i, m in zip(ids, marks):
+            x, y = spanning_pairs(np.frombuffer(b"".join(m), np.uint8).reshape(len(m), -1))
             rows.append((np.minimum(i[x], i[y]), np.maximum(i[x], i[y])))
         return pd.DataFrame(rows, columns=["a", "b"])
 
@@ -198,12 +218,12 @@ def candidates(entries: DataFrame, marks: DataFrame, choose: Callable, across: b
     met = F.transform(others, lambda x: F.struct(F.least(x, own).alias("x"), F.greatest(x, own).alias("y")))
     block = F.explode(met if across else F.array(F.struct(own.alias("x"), own.alias("y"))))
     blocks = (
-        entries.select("bucket", "id", "group", block.alias("block"))
+        entries.select("bucket", "id", block.alias("block"))
         .join(marks, "id")
         .groupBy("bucket", "block")
-        .agg(F.collect_list(F.struct("id", "group", "marks")).alias("rows"))
+        .agg(F.collect_list(F.struct("id", "marks")).alias("rows"))
     )
-    pairs = blocks.select(chosen("rows.id", "rows.group", "rows.marks").alias("pairs"))
+    pairs = blocks.select(chosen("rows.id", "rows.marks").alias("pairs"))
     return pairs.select(F.inline(F.arrays_zip("pairs.a", "pairs.b"))).toDF("a", "b").distinct()
 
 
@@ -221,10 +241,23 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "b").join(right, "a").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """``entries`` (band, bucket, id, size) with the groups that ``links`` make,
-    for the buckets that still hold more than one group."""
-    groups = connected_components(links).withColumnRenamed("node", "id")
+def links_of_groups(state: DataFrame, signed_texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the groups in each bucket of ``state``.
+
+    Buckets are dealt into parts of about BLOCK texts, fewer if they are long,
+    and every two parts meet in a block, as does each part with itself.
+    """
+    parts = F.ceil(F.col("volume") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), parts)
+    met = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: F.struct(F.least(x, own), F.greatest(x, own)))
+    blocks = state.select("band", "bucket", "id", "group", own.alias("part"), F.explode(met).alias("block"))
+    return blocks.join(signed_texts, "id").groupBy("bucket", "block").applyInArrow(links_across, "a long, b long")
+
+
+def unsettled(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """``entries`` (band, bucket, id, size, volume) with their ``groups``
+    (node, component), for the buckets that still hold more than one group."""
+    groups = groups.withColumnRenamed("node", "id")
     state = entries.join(groups, "id", "left").select(*entries.columns, F.coalesce("component", "id").alias("group"))
     split = state.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     return state.join(split.where("low < high").select("bucket"), "bucket")
@@ -238,21 +271,21 @@ def some_members(state: DataFrame) -> DataFrame:
     return kept.join(kept.groupBy("bucket").agg(F.count("*").alias("size")), "bucket")
 
 
-def links_in_buckets(entries: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
-    """Enough verified links (a, b) between ids that share a bucket to connect
-    all ids that any such link connects."""
-    tried = links = None
+def groups_in_buckets(entries: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """node, component of all ids that are connected by similar enough texts
+    in shared buckets; the smallest id of each component is left out."""
+    tried = groups = None
     state = entries.withColumn("group", F.col("id"))
     for bands, across in ROUNDS:
         seen = state.where(F.col("band") < bands)
-        found = candidates(seen if tried is None else some_members(seen), marks, spanning_pairs, across)
-        found = checkpointed(found if tried is None else found.join(tried, ["a", "b"], "left_anti"))
-        new = checkpointed(verified(found, texts))
-        tried, links = (found, new) if tried is None else (tried.unionByName(found), links.unionByName(new))
-        state = checkpointed(unsettled(entries, links))
-    fine = texts.join(state.select("id").distinct(), "id", "left_semi").select("id", fine_marks(F.col("text")).alias("marks"))
-    rest = candidates(state, fine, pairs_across)
-    return links.unionByName(checkpointed(verified(rest.join(tried, ["a", "b"], "left_anti"), texts)))
+        found = candidates(seen if tried is None else some_members(seen), signatures.select("id", "marks"), across)
+        tried = checkpointed(found if tried is None else found.join(tried, ["a", "b"], "left_anti"))
+        links = checkpointed(verified(tried, texts))
+        groups = connected_components(links if groups is None else groups.union(links))
+        state = checkpointed(unsettled(entries, groups))
+    left = texts.join(state.select("id").distinct(), "id", "left_semi").join(signatures.select("id", "bands"), "id")
+    links = links_of_groups(state, left.select("id", "bands", "text", fine_marks(F.col("text")).alias("marks")))
+    return connected_components(groups.union(checkpointed(links)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -262,24 +295,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = checkpointed(
         docs.select(
             "doc_id",
-            F.struct(F.xxhash64(text), F.xxhash64(F.lit("second"), text), F.length(text)).alias("same"),
+            F.struct(F.xxhash64(text), F.xxhash64(F.lit("second"), text), F.length(text).alias("n_chars")).alias("same"),
             signed(F.col("text")).alias("signed"),
         ).select("doc_id", "same", "signed.*")
     )
     worded = rows.where(F.size("bands") > 0)
     copies = worded.groupBy("same").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies"))
-    members = checkpointed(worded.join(copies, "same").select("doc_id", "id", "n_copies", "bands", "marks"))
+    members = checkpointed(worded.join(copies, "same").select("doc_id", "id", "n_copies", "bands", "marks", F.col("same.n_chars")))
 
     distinct = members.where(F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
-    entries = distinct.select(F.posexplode("bands").alias("band", "bucket"), "id")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    entries = checkpointed(entries.join(shared, "bucket"))
-    marks = distinct.select("id", "marks")
+    entries = distinct.select(F.posexplode("bands").alias("band", "bucket"), "id", F.ceil(F.col("n_chars") / UNIT).alias("units"))
+    bucket = Window.partitionBy("bucket")
+    sizes = {"size": F.count("*").over(bucket), "volume": F.sum("units").over(bucket)}
+    entries = checkpointed(entries.withColumns(sizes).where("size > 1").drop("units"))
     ids = entries.select(F.col("id").alias("doc_id")).distinct()
     texts = checkpointed(
         docs.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     )
-    groups = connected_components(links_in_buckets(entries, marks, texts)).withColumnRenamed("node", "id")
+    groups = groups_in_buckets(entries, distinct.select("id", "bands", "marks"), texts).withColumnRenamed("node", "id")
     found = members.join(groups, "id", "left").select(
         "doc_id", F.coalesce("component", "id").alias("group_id"), "n_copies"
     )

@@ -87,3 +87,24 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert kept.columns == frame.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(group) if i == g}
     assert m.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_many_nearly_similar_texts_give_fewer_links_than_texts(spark):
+    # Any two of these texts are about as similar as the threshold asks.
+    rng = random.Random(4)
+    first = words(rng, 300)
+    texts = [" ".join(edited(rng, first, rng.choice((3, 6, 7)))) for _ in range(90)]
+    want = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if slow_similarity(a, texts[j]) >= 0.8:
+                x, y = sorted((want[i], want[j]))
+                want = [x if g == y else g for g in want]
+    rows = [(0, 5, i, i, len(texts) // 30 * m.BLOCK, [i], t.encode()) for i, t in enumerate(texts)]
+    state = spark.createDataFrame(rows, "band int, bucket long, id long, group long, volume long, bands array<long>, text binary")
+    signed = state.select("id", "bands", "text", m.fine_marks(state.text).alias("marks"))
+    links = m.links_of_groups(state.drop("bands", "text"), signed)
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert [got.get(i, i) for i in range(len(texts))] == want and 1 < len(set(want)) < len(texts)
+    sole = m.links_of_groups(state.drop("bands", "text").withColumn("volume", m.F.lit(1)), signed)
+    assert sole.count() == len(texts) - len(set(want))
