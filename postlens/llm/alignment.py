@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -45,6 +45,7 @@ PIECES_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 COMMON = 1 << 18
 LONG_TEXT = 1 << 16  # characters from which texts are encoded in chunks
+TEXT_AT_ONCE = 1 << 20  # bytes of texts that are aligned together; that takes about sixty times as much memory
 
 IDS = 1 << 24  # more than either tokenizer has
 
@@ -168,6 +169,13 @@ def aligner(ranks: bytes, pieces: bytes) -> Aligner:
     return Aligner(ranks, pieces)
 
 
+def align_batches(batches: Iterator[pa.RecordBatch], own: Callable[[], Aligner]) -> Iterator[pa.RecordBatch]:
+    """doc_id and what ``Aligner.align`` finds for the texts, a bounded part of them at a time."""
+    for batch in slices(batches, limit=TEXT_AT_ONCE):
+        found = own().align(batch.column("text").to_pylist())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found.columns], ["doc_id", *found.schema.names])
+
+
 def align(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """doc_id, n_a, n_b, n_groups, n_links, groups (such as ``1,2|7;3|8,9``),
     pairs and times, with the tokenizer files of ``folder`` (by default that of
@@ -177,9 +185,7 @@ def align(docs: DataFrame, folder: str | None = None) -> DataFrame:
         pieces = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = aligner(ranks, pieces).align(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found.columns], ["doc_id", *found.schema.names])
+        return align_batches(batches, lambda: aligner(ranks, pieces))
 
     key = T.StructType([docs.schema["doc_id"]]).simpleString()[len("struct<") : -1]
     numbers = "n_a long, n_b long, n_groups long, n_links long"

@@ -1,8 +1,10 @@
 import hashlib
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -82,3 +84,15 @@ def test_very_long_texts(tokenizers):
     words, spaces = own.align(["word " * 200_000 + "end", "a" + " " * 300_000 + "b"]).to_pylist()
     assert words["n_groups"] == words["n_a"] == 200_002 - 1 + words["n_a"] - 200_001
     assert spaces["n_links"] >= spaces["n_groups"] > 1
+
+
+def test_memory_does_not_grow_with_the_batch(tokenizers):
+    texts = ["word and " * 7_000] * 64
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in m.align_batches(iter([batch]), lambda: tokenizers[1]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and peak < 64 << 20, peak
