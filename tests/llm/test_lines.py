@@ -91,3 +91,21 @@ def test_short_lines_and_two_edits_count(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in m.without_repeats(frame).select("row.doc_id", "text").collect()}
     assert got == {0: texts[0], 1: "", 2: "", 3: texts[3]}
+
+
+def test_large_groups_of_near_lines_meet_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(m, "BLOCK", 4)
+    text = sentence(3)
+    lines = [text[:i] + "#" + text[i + 1 :] for i in range(0, 60, 3)]
+    frame = spark.createDataFrame([(x, i, i) for i, x in enumerate(lines)], "line string, h1 long, h2 long")
+    got = sorted((r.a1, r.b1) for r in m.near_lines(frame).collect())
+    assert got == [(i, j) for i in range(len(lines)) for j in range(len(lines)) if i != j]
+    assert m.neighbours(frame.withColumn("place", F.lit(0))).agg(F.max(F.size("near"))).first()[0] < len(lines) - 1
+
+
+def test_texts_without_a_shared_piece_never_move(spark):
+    alone = [sentence(i) for i in range(500)]
+    near = [sentence(1000), sentence(1000) + "#"]
+    frame = spark.createDataFrame([(x, i, i, 0) for i, x in enumerate(alone + near)], "line string, h1 long, h2 long, place int")
+    moved = {r.h1 for r in m.sharing_keys(frame, 2).collect()}
+    assert {500, 501} <= moved and len(moved) < 100
